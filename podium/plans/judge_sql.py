@@ -305,3 +305,28 @@ SELECT coalesce(r.user_id, b.user_id) AS user_id, r.rating, b.user_id IS NOT NUL
 FROM ratings r FULL OUTER JOIN best b ON r.user_id = b.user_id
 """
 )
+
+# Submissions and passes per (language, category): the problem consumer's state.
+PROBLEM_STATS_BY_LANGUAGE_AND_CATEGORY = (
+    _CUT
+    + _PROBLEMS
+    + """
+SELECT language, category, count(*) AS submissions, count_if(status = 'Passed') AS passed
+FROM problems GROUP BY language, category
+"""
+)
+
+# Winners once the topics have ended: languages, categories, contributors.
+WINNERS_REPORT = (
+    _CUT
+    + _PROBLEMS
+    + _USERS
+    + """
+SELECT 'most_used_language' AS report, language AS item FROM languages
+WHERE submissions = (SELECT max(submissions) FROM languages)
+UNION ALL
+SELECT 'most_difficult_category', category FROM categories WHERE pass_rate = (SELECT min(pass_rate) FROM categories)
+UNION ALL
+SELECT 'best_contributor', user_id FROM best
+"""
+)
