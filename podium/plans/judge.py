@@ -33,7 +33,7 @@ from podium.functions.scoring import submission_points as points_expr
 from podium.functions.strings import tokenize
 from podium.operators.folds import ordered_fold_sum, unordered_sum
 from podium.operators.ranking import extremes, group_extremes, number_rows
-from podium.operators.streams import cut_at_first_marker, is_end_marker, route
+from podium.operators.streams import cut_at_first_marker, is_end_marker, route, spread
 from podium.rules import (
     COMPETITION,
     COMPETITION_FIELDS,
@@ -56,10 +56,22 @@ LOG_ORDER = ("seq",)
 # ---------------------------------------------------------------- records
 
 
+def decode_once(df: DataFrame, expr: Column, name: str = "tokens") -> DataFrame:
+    """Adds ``name`` = ``expr``, evaluated once per row.
+
+    Filters on a projected column are pushed below the projection with the
+    expression substituted at every use; for a JSON parse used by several
+    checks that would parse each record several times. A one-element
+    ``explode`` is a generator, which predicates on its output do not cross,
+    so the parse runs once and every later check reads the column.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Topic records with their value decoded to ``tokens`` (null if not a
     JSON array of strings)."""
-    return records.withColumn("tokens", decode_message(F.col("value")))
+    return decode_once(records, decode_message(F.col("value")))
 
 
 def _marker_prefilter(text: Column) -> Column:
@@ -88,12 +100,12 @@ def consumer_records(records: DataFrame, topic: str) -> DataFrame:
     """What a consumer of ``topic`` sees: its decoded records up to the end
     marker of each partition. The topic filter reaches the Parquet scan."""
     scoped = records.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value")
-    return until_eof(decode_records(scoped))
+    return until_eof(decode_records(spread(scoped)))
 
 
 def tokenized_log(log: DataFrame) -> DataFrame:
     """Log lines with ``tokens`` (stripped, split on single spaces)."""
-    return log.withColumn("tokens", tokenize(F.col("line")))
+    return decode_once(spread(log), tokenize(F.col("line")))
 
 
 def routed_log(log: DataFrame, routes: Routes = Routes()) -> DataFrame:
