@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.messages import decode_message, encode_message, token
@@ -249,15 +249,40 @@ def most_difficult_category(problems: DataFrame) -> DataFrame:
     return extremes(category_pass_rates(problems), "pass_rate", "min")
 
 
-def problem_stats_report(problems: DataFrame) -> DataFrame:
-    """(report, item) rows: most used languages and most difficult categories."""
-    languages = most_used_language(problems).select(
+def problem_stats(problems: DataFrame) -> DataFrame:
+    """Submissions and passes per (language, category): one partial aggregate
+    that the language and category reports both roll up."""
+    return problems.groupBy("language", "category").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.count_if(F.col("status") == F.lit("Passed")).alias("passed"),
+    )
+
+
+def stats_report(stats: DataFrame) -> DataFrame:
+    """(report, item) rows from per-(language, category) counts: every most
+    used language and every most difficult category, ties kept."""
+    languages = stats.groupBy("language").agg(F.sum("submissions").alias("submissions"))
+    categories = (
+        stats.groupBy("category")
+        .agg(F.sum("passed").alias("passed"), F.sum("submissions").alias("total"))
+        .withColumn("pass_rate", F.col("passed").cast("double") / F.col("total").cast("double"))
+    )
+    most_used = extremes(languages, "submissions", "max").select(
         F.lit("most_used_language").alias("report"), F.col("language").alias("item")
     )
-    categories = most_difficult_category(problems).select(
+    hardest = extremes(categories, "pass_rate", "min").select(
         F.lit("most_difficult_category").alias("report"), F.col("category").alias("item")
     )
-    return languages.unionByName(categories)
+    return most_used.unionByName(hardest)
+
+
+def problem_stats_report(problems: DataFrame) -> DataFrame:
+    """(report, item) rows: most used languages and most difficult categories.
+
+    Both parts roll up the same (language, category) aggregate, so the
+    records are read and shuffled once.
+    """
+    return stats_report(problem_stats(problems))
 
 
 # ---------------------------------------------------------------- competitions
@@ -351,6 +376,64 @@ def key_ordered_results(ratings: DataFrame) -> DataFrame:
     return numbered.select(F.col("position").cast("long"), "user_id", "rating")
 
 
+def user_totals(
+    records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: RatingRule = RatingRule()
+) -> DataFrame:
+    """Per user of the users topic, in one shuffle: the unfloored rating
+    (null without a valid submission) and the upvote total (null without a
+    valid solution).
+
+    Solutions and submissions are keyed by user together and sorted by
+    arrival once. The rating fold adds 0.0 for a solution row, which leaves
+    a double unchanged, so it equals the fold over submissions alone.
+    """
+    t = F.col("tokens")
+    solution = F.coalesce(_valid_solution(t), F.lit(False))
+    problem = F.coalesce(_valid_problem(t), F.lit(False))
+    submission = problem | F.coalesce(_valid_competition(t), F.lit(False))
+    user = F.when(solution | problem, token(t, 1)).otherwise(token(t, 2))
+    status = F.when(problem, token(t, 6)).otherwise(token(t, 7))
+    difficulty = F.when(problem, token(t, 4)).otherwise(token(t, 5))
+    runtime = parse_long(F.when(problem, token(t, 8)).otherwise(token(t, 9)))
+    rows = records.where(solution | submission).select(
+        *order,
+        user.alias("user_id"),
+        F.when(submission, delta_expr(status, difficulty, runtime, rule)).otherwise(F.lit(0.0)).alias("_d"),
+        F.when(solution, parse_long(token(t, 4))).alias("_u"),
+        submission.cast("int").alias("_s"),
+    )
+    w = Window.partitionBy("user_id").orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumn("_rn", F.row_number().over(w))
+    seeded = ranked.withColumn(
+        "_d", F.when(F.col("_rn") == 1, F.lit(rule.initial) + F.col("_d")).otherwise(F.col("_d"))
+    )
+    per_user = seeded.select(
+        "user_id",
+        "_rn",
+        F.sum("_d").over(whole).alias("_total"),
+        F.sum("_u").over(whole).alias("upvotes"),
+        F.max("_s").over(whole).alias("_has"),
+    ).where(F.col("_rn") == 1)
+    return per_user.select(
+        "user_id", F.when(F.col("_has") == 1, F.col("_total")).alias("total"), F.col("upvotes").cast("long")
+    )
+
+
+def user_report_from_totals(totals: DataFrame) -> DataFrame:
+    """The user report from ``user_totals``: floored ratings and the best
+    contributors (every user at the maximal upvote total)."""
+    scored = totals.select("user_id", F.floor("total").cast("long").alias("rating"), "upvotes")
+    best = extremes(scored.where(F.col("upvotes").isNotNull()), "upvotes", "max").select(
+        "user_id", F.lit(True).alias("_best")
+    )
+    return (
+        scored.join(best, on="user_id", how="left")
+        .where(F.col("rating").isNotNull() | F.col("_best").isNotNull())
+        .select("user_id", "rating", F.coalesce(F.col("_best"), F.lit(False)).alias("best_contributor"))
+    )
+
+
 def user_report(ratings: DataFrame, best: DataFrame) -> DataFrame:
     """Every rated user and every best contributor: floored rating (null for
     solution-only users) and whether the user is a best contributor.

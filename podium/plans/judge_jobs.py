@@ -188,9 +188,7 @@ def user_report(
     spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC, output: str | None = None
 ) -> DataFrame:
     """The users consumer: ratings and best contributors, written sorted by user."""
-    records = _consumer(spark, tables_dir, topic)
-    ratings = j.user_elo_rating(j.rating_totals(j.rating_delta(j.unified_submissions(records))))
-    report = j.user_report(ratings, j.best_contributor(j.solution_events(records)))
+    report = j.user_report_from_totals(j.user_totals(_consumer(spark, tables_dir, topic)))
     target = output or scratch_dir(spark, "user-report")
     write_report(report, target, sort_by=["user_id"])
     return read_report(spark, target)
@@ -225,10 +223,7 @@ def log_to_user_report(
 ) -> DataFrame:
     """Raw log -> users topic -> ratings (seq order) and best contributors."""
     records = _log_records(spark, tables_dir, routes.users, routes)
-    keep = j.LOG_ORDER
-    deltas = j.rating_delta(j.unified_submissions(records, keep), keep)
-    ratings = j.user_elo_rating(j.rating_totals(deltas, order=keep))
-    report = j.user_report(ratings, j.best_contributor(j.solution_events(records, keep)))
+    report = j.user_report_from_totals(j.user_totals(records, order=j.LOG_ORDER))
     target = output or scratch_dir(spark, "log-user-report")
     write_report(report, target, sort_by=["user_id"])
     return read_report(spark, target)

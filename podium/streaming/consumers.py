@@ -192,11 +192,7 @@ def ordered_fold_stream(
 
 def problem_stats_stream(gated: DataFrame, keep: Sequence[str] = j.TOPIC_ORDER) -> DataFrame:
     """Submissions and passes per (language, category), kept up to date."""
-    problems = j.problem_events(gated, keep)
-    return problems.groupBy("language", "category").agg(
-        F.count(F.lit(1)).alias("submissions"),
-        F.count_if(F.col("status") == F.lit("Passed")).alias("passed"),
-    )
+    return j.problem_stats(j.problem_events(gated, keep))
 
 
 def contributor_upvotes_stream(gated: DataFrame, keep: Sequence[str] = j.TOPIC_ORDER) -> DataFrame:
