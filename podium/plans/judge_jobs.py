@@ -64,13 +64,16 @@ def unified_submissions(spark: SparkSession, tables_dir: str, topic: str = USERS
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the records consumers cannot use, with the first failing check,
-    to a quarantine table and return it. ``podium.plans.quality.split_quarantine``
-    gives the clean remainder for the consumers."""
-    bad = q.quarantine_bad_records(tables.topic_records(spark, tables_dir))
+    """Split the topics for the consumers: records they cannot use go, with
+    the first failing check, to ``<output>/quarantine``; the usable records
+    before each partition's end marker go to ``<output>/clean`` for the
+    consumers. Returns the quarantine table."""
+    checked = q.quarantine_reasons(tables.topic_records(spark, tables_dir))
     target = output or scratch_dir(spark, "quarantine")
-    write_report(bad, target)
-    return read_report(spark, target)
+    write_report(checked.where(F.col("reason").isNotNull()), target.rstrip("/") + "/quarantine")
+    clean = checked.where(F.col("reason").isNull()).drop("reason")
+    write_report(clean, target.rstrip("/") + "/clean")
+    return read_report(spark, target.rstrip("/") + "/quarantine")
 
 
 def validate_submission_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

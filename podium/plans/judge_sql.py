@@ -330,3 +330,25 @@ UNION ALL
 SELECT 'best_contributor', user_id FROM best
 """
 )
+
+QUARANTINE_BAD_RECORDS = (
+    _CUT
+    + f"""
+SELECT topic, "partition", "offset", value, reason FROM (
+    SELECT *, CASE
+        WHEN tokens IS NULL THEN 'undecodable'
+        WHEN NOT coalesce((topic = 'judge-problems' AND tokens[1] = 'problem')
+                          OR (topic = 'judge-competitions' AND tokens[1] = 'competition')
+                          OR (topic = 'judge-users' AND tokens[1] IN ('problem', 'competition', 'solution')), false)
+            THEN 'unexpected_kind'
+        WHEN (tokens[1] = 'problem' AND len(tokens) < 9) OR (tokens[1] = 'competition' AND len(tokens) < 11)
+             OR (tokens[1] = 'solution' AND len(tokens) < 5) THEN 'short_record'
+        WHEN (tokens[1] = 'problem' AND NOT {_is_long('tokens[9]')})
+             OR (tokens[1] = 'competition' AND NOT ({_is_long('tokens[10]')} AND {_is_long('tokens[11]')}))
+             OR (tokens[1] = 'solution' AND NOT {_is_long('tokens[5]')}) THEN 'bad_number'
+        WHEN (tokens[1] = 'problem' AND CAST(tokens[9] AS BIGINT) = 0)
+             OR (tokens[1] = 'competition' AND CAST(tokens[10] AS BIGINT) = 0) THEN 'zero_runtime'
+    END AS reason FROM c
+) WHERE reason IS NOT NULL
+"""
+)

@@ -34,6 +34,7 @@ CASES = [
     (judge_jobs.solution_events, judge_sql.SOLUTION_EVENTS),
     (judge_jobs.unified_submissions, judge_sql.UNIFIED_SUBMISSIONS),
     (judge_jobs.validate_submission_lines, judge_sql.VALIDATE_SUBMISSION_LINES),
+    (judge_jobs.quarantine_bad_records, judge_sql.QUARANTINE_BAD_RECORDS),
     (judge_jobs.language_counts, judge_sql.LANGUAGE_COUNTS),
     (judge_jobs.category_pass_rates, judge_sql.CATEGORY_PASS_RATES),
     (judge_jobs.most_used_language, judge_sql.MOST_USED_LANGUAGE),
