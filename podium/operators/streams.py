@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.messages import token
 from podium.rules import END_MARKER, Routes
+from podium.session import checkpoint_dir
 
 
 def is_end_marker(tokens: Column) -> Column:
@@ -16,6 +17,24 @@ def is_end_marker(tokens: Column) -> Column:
     return F.coalesce(token(tokens, 0) == F.lit(END_MARKER), F.lit(False))
 
 
+# Largest side broadcast after a row count: rows of a few ids and a number.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` materialized once in the checkpoint folder, marked for broadcast
+    when it holds at most ``max_rows`` rows.
+
+    Used for small derived tables whose size is not bounded by
+    configuration (one row per file, say): the size is counted, not
+    estimated, and beyond the limit the join falls back to a shuffle join
+    with AQE skew handling.
+    """
+    checkpoint_dir(df.sparkSession)
+    materialized = df.checkpoint(eager=True)
+    return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
+
+
 def cut_at_first_marker(
     df: DataFrame,
     is_marker: Column,
@@ -35,13 +54,13 @@ def cut_at_first_marker(
     ``prefilter`` is a cheap necessary condition for a marker, evaluated
     before ``is_marker`` so only candidate rows are fully decoded.
     ``bounded_streams`` says the number of streams is fixed by configuration
-    (topic partitions), so the marker table is broadcast; otherwise (one row
-    per log file) the planner and AQE choose the join from sizes.
+    (topic partitions), so the marker table is broadcast as it is. Otherwise
+    (one row per log file) the marker table is materialized and counted
+    first, and broadcast only when it is small enough (``broadcast_if_small``).
     """
     candidates = df.where(prefilter & is_marker) if prefilter is not None else df.where(is_marker)
     markers = candidates.groupBy(*by).agg(F.min(order).alias("_cut"))
-    if bounded_streams:
-        markers = F.broadcast(markers)
+    markers = F.broadcast(markers) if bounded_streams else broadcast_if_small(markers)
     kept = df.join(markers, on=list(by), how="left").where(
         F.col("_cut").isNull() | (F.col(order) < F.col("_cut"))
     )

@@ -10,10 +10,8 @@ topic up to its end marker:
 
 Here every step is a column expression or a Spark operator over a table of
 records, so the same plans serve batch tables, file-backed topics and
-micro-batches of a stream. A record stream is identified by ``stream``
-columns (``topic, partition`` for topic records, ``topic, source_file`` for
-log lines) and ordered by ``order`` columns (``partition, offset`` or
-``seq``).
+micro-batches of a stream. A record stream is a topic partition ordered by
+offset, or a log file ordered by seq.
 
 Strings are compared exactly and case-sensitively; unknown statuses score as
 failures and unknown difficulties as the hardest.
@@ -49,7 +47,6 @@ from podium.rules import (
 
 TOPIC_STREAM = ("topic", "partition")
 TOPIC_ORDER = ("partition", "offset")
-LOG_STREAM = ("topic", "source_file")
 LOG_ORDER = ("seq",)
 
 
@@ -119,19 +116,31 @@ def topic_messages(routed: DataFrame) -> DataFrame:
     return routed.withColumn("value", encode_message(F.col("tokens")))
 
 
-def log_consumer_records(log: DataFrame, topic: str, routes: Routes = Routes()) -> DataFrame:
-    """What a consumer of ``topic`` sees when the log is routed: the copies on
-    that topic, cut per source file at its first end-marker line."""
-    copies = routed_log(log, routes).where(F.col("topic") == F.lit(topic))
+def cut_log(log: DataFrame) -> DataFrame:
+    """Tokenized log lines before the first end-marker line of their file.
+
+    An end marker is routed to every topic, so a file's first marker line is
+    the first marker of that file's stream on each topic: cutting the lines
+    before routing equals cutting each topic's copies, with a third of the
+    rows and a marker table of one row per file.
+    """
+    lines = tokenized_log(log)
     return cut_at_first_marker(
-        copies,
+        lines,
         is_end_marker(F.col("tokens")),
-        by=LOG_STREAM,
+        by=["source_file"],
         order="seq",
         prefilter=F.col("line").contains("EOF"),
     )
 
 
+def log_consumer_records(log: DataFrame, topic: str, routes: Routes = Routes()) -> DataFrame:
+    """What a consumer of ``topic`` sees when the log is routed: the copies on
+    that topic, cut per source file at its first end-marker line."""
+    copies = route(cut_log(log), routes=routes).where(F.col("topic") == F.lit(topic))
+    return copies.select("seq", "source_file", "line", "topic", "tokens")
+
+
 # ---------------------------------------------------------------- typed events
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.messages import token
 from podium.functions.numbers import is_long, parse_long
-from podium.operators.streams import cut_at_first_marker, is_end_marker
+from podium.operators.streams import broadcast_if_small, cut_at_first_marker, is_end_marker
 from podium.plans.judge import TOPIC_STREAM, _marker_prefilter, decode_records, tokenized_log
 from podium.rules import (
     COMPETITION,
@@ -73,10 +73,8 @@ def validate_submission_lines(log: DataFrame) -> DataFrame:
     """
     lines = tokenized_log(log)
     marker = is_end_marker(F.col("tokens"))
-    cuts = (
-        lines.where(F.col("line").contains("EOF") & marker)
-        .groupBy("source_file")
-        .agg(F.min("seq").alias("_cut"))
+    cuts = broadcast_if_small(
+        lines.where(F.col("line").contains("EOF") & marker).groupBy("source_file").agg(F.min("seq").alias("_cut"))
     )
     kind = token(F.col("tokens"), 0)
     known = kind.isin(list(MIN_TOKENS))
