@@ -36,6 +36,26 @@ def medal_order(name: str = "name", key: str = "id") -> list[Column]:
     ]
 
 
+def tag_edition(df: DataFrame, edition: int) -> DataFrame:
+    """Adds the constant ``edition`` column to one edition's entries."""
+    return df.withColumn("edition", F.lit(int(edition)))
+
+
+def union_editions(editions: Mapping[int, DataFrame]) -> DataFrame:
+    """One table of athlete entries from per-edition tables, each tagged with
+    its edition (by name, so column order may differ between editions)."""
+    tagged = [tag_edition(df, edition) for edition, df in sorted(editions.items())]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def filter_editions(medals: DataFrame, editions: Sequence[int] = EDITIONS) -> DataFrame:
+    """Medal awards of the given editions; the filter reaches the scan."""
+    return medals.where(F.col("year").isin(list(editions)))
+
+
 def normalized_athletes(athletes: DataFrame, editions: Sequence[int] = EDITIONS) -> DataFrame:
     """Upper-cased athlete entries of the given editions."""
     return uppercase_strings(athletes).where(F.col("edition").isin(list(editions)))
@@ -43,7 +63,7 @@ def normalized_athletes(athletes: DataFrame, editions: Sequence[int] = EDITIONS)
 
 def normalized_medals(medals: DataFrame, editions: Sequence[int] = EDITIONS) -> DataFrame:
     """Upper-cased medal awards of the given editions; the year filter reaches the scan."""
-    return uppercase_strings(medals).where(F.col("year").isin(list(editions)))
+    return filter_editions(uppercase_strings(medals), editions)
 
 
 def pairs(
@@ -180,6 +200,19 @@ def concat_rankings(ranked: DataFrame, country_order: Sequence[str] = REPORT_COU
     )
 
 
+def name_lists(report: DataFrame) -> DataFrame:
+    """The report as one row of two ordered name lists (athletes, coaches).
+
+    The report has one row per sport plus at most k per listed country, so
+    gathering each section into one array stays small.
+    """
+    def ordered(section: str) -> Column:
+        entries = F.collect_list(F.when(F.col("section") == section, F.struct("position", "name")))
+        return F.transform(F.array_sort(entries), lambda e: e["name"]).alias(section)
+
+    return report.agg(ordered("athletes"), ordered("coaches"))
+
+
 def medal_report(best: DataFrame, listed_coaches: DataFrame) -> DataFrame:
     """The published report: best athletes' names by sport, then the coach list.
 

@@ -40,3 +40,13 @@ def submission_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topic_records")
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = tuple(schemas.TABLES)) -> dict[str, DataFrame]:
+    """Read the tables and register each as a temporary view of its name, so
+    ``spark.sql`` and DataFrame steps can be mixed over the same tables."""
+    frames = {}
+    for name in names:
+        frames[name] = read_table(spark, tables_dir, name)
+        frames[name].createOrReplaceTempView(name)
+    return frames

@@ -94,3 +94,24 @@ def test_top_k_cuts_ties(spark):
     scored = m.coach_medals(athletes(spark, a), medals(spark, md), coaches(spark, roster))
     top = m.top_coaches(m.coach_totals(scored), k=5, countries=["USA"])
     assert sorted(r.coach_name for r in top.collect()) == [f"COACH{i}" for i in range(5)]
+
+
+def test_report_name_lists_and_views(spark, smallest):
+    from podium.plans import medal_jobs
+    from podium.sources.tables import register_views
+
+    report = medal_jobs.medal_report(spark, smallest)
+    lists = m.name_lists(report).collect()[0]
+    rows = sorted((r.section, r.position, r.name) for r in report.collect())
+    assert lists.athletes == [n for s, _, n in rows if s == "athletes"]
+    assert lists.coaches == [n for s, _, n in rows if s == "coaches"]
+    register_views(spark, smallest, ("medal_awards",))
+    years = {r.year for r in spark.sql("SELECT DISTINCT year FROM medal_awards WHERE year IN (2012, 2016)").collect()}
+    assert years <= {2012, 2016}
+
+
+def test_editions_union_by_name(spark):
+    left = spark.createDataFrame([("a", 1)], "id string, n int")
+    right = spark.createDataFrame([(2, "b")], "n int, id string")
+    both = m.union_editions({2016: right, 2012: left})
+    assert sorted(map(tuple, both.collect())) == [("a", 1, 2012), ("b", 2, 2016)]
