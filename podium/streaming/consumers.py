@@ -36,6 +36,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -221,6 +222,13 @@ STATE_TABLES = {
     "user_ratings": (["user_id"], ["total"]),
 }
 
+STATE_SCHEMAS = {
+    "problem_stats": "language string, category string, submissions bigint, passed bigint",
+    "contributor_upvotes": "user_id string, upvotes bigint",
+    "competition_totals": "competition_id string, user_id string, total double",
+    "user_ratings": "user_id string, total double",
+}
+
 CONSUMERS = {
     "problem_stats": (PROBLEMS_TOPIC, problem_stats_stream),
     "contributor_upvotes": (USERS_TOPIC, contributor_upvotes_stream),
@@ -266,8 +274,53 @@ def run_consumers(
 
 
 def read_state(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
+    """A consumer's current state table; empty before its first micro-batch."""
     keys, values = STATE_TABLES[name]
-    return read_upserted(spark, os.path.join(work_dir, "state", name), keys, values)
+    try:
+        return read_upserted(spark, os.path.join(work_dir, "state", name), keys, values)
+    except AnalysisException:
+        return spark.createDataFrame([], STATE_SCHEMAS[name])
+
+
+def start_consumers(
+    spark: SparkSession,
+    names: Sequence[str],
+    topic_stream: DataFrame,
+    work_dir: str,
+    stream: Sequence[str] = ("topic", "partition"),
+    keep: Sequence[str] = j.TOPIC_ORDER,
+    topics: dict[str, str] | None = None,
+) -> list:
+    """Start the consumers as continuously running queries (10 second
+    triggers) and return them; ``read_state`` shows their current state.
+
+    Each gate first processes what is available, so the gated folders exist
+    when the state queries start reading them.
+    """
+    topics = topics or {}
+    chosen = {name: topics.get(name, CONSUMERS[name][0]) for name in names}
+    running = []
+    for topic in sorted(set(chosen.values())):
+        gate = start_gate(
+            topic_stream.where(F.col("topic") == F.lit(topic)),
+            os.path.join(work_dir, "gated", topic),
+            os.path.join(work_dir, "checkpoints", "gate", topic),
+            stream,
+            available_now=False,
+        )
+        gate.processAllAvailable()
+        running.append(gate)
+    for name, topic in chosen.items():
+        updates = CONSUMERS[name][1](read_gated(spark, os.path.join(work_dir, "gated", topic)), keep)
+        running.append(
+            _start_upserts(
+                updates,
+                os.path.join(work_dir, "state", name),
+                os.path.join(work_dir, "checkpoints", "state", name),
+                available_now=False,
+            )
+        )
+    return running
 
 
 def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -69,3 +69,21 @@ def test_producer_routes_every_line_once_across_restarts(spark, workdir):
     got = sorted((r.seq, r.topic, tuple(r.tokens)) for r in p.read_routed(spark, topics).collect())
     expected = sorted((r.seq, r.topic, tuple(r.tokens)) for r in j.routed_log(log_lines(spark, lines)).collect())
     assert got == expected
+
+
+def test_continuous_consumers_pick_up_new_files(spark, workdir):
+    inbox = os.path.join(workdir, "inbox")
+    _drop(topic_records(spark, FIRST), inbox, "first", 0)
+    running = c.start_consumers(spark, ["contributor_upvotes"], c.topic_stream(spark, inbox), workdir)
+    try:
+        _drop(topic_records(spark, [(U, 0, 3, solution("s", "4")), (U, 0, 4, solution("z", "1"))]), inbox, "more", 1)
+        for query in running:
+            query.processAllAvailable()
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    got = {r.user_id: r.upvotes for r in c.read_state(spark, workdir, "contributor_upvotes").collect()}
+    assert got == {"s": 7, "z": 1}
+    assert c.read_state(spark, workdir, "user_ratings").count() == 0
