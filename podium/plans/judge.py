@@ -335,6 +335,20 @@ def competition_winners(leaderboard: DataFrame) -> DataFrame:
     return group_extremes(leaderboard, ["competition_id"], "points", "max")
 
 
+def competition_summary(competitions: DataFrame, leaderboard: DataFrame) -> DataFrame:
+    """Per competition: participants, submissions, passed submissions, the
+    top floored points and how many participants share them."""
+    activity = competitions.groupBy("competition_id").agg(
+        F.countDistinct("user_id").alias("participants"),
+        F.count(F.lit(1)).alias("submissions"),
+        F.count_if(F.col("status") == F.lit("Passed")).alias("passed"),
+    )
+    top = competition_winners(leaderboard).groupBy("competition_id").agg(
+        F.max("points").alias("top_points"), F.count(F.lit(1)).alias("winners")
+    )
+    return activity.join(top, on="competition_id", how="inner")
+
+
 def competition_points_report(leaderboard: DataFrame) -> DataFrame:
     """One row per competition: a user -> points map with users in key order.
 
@@ -429,6 +443,35 @@ def user_totals(
     )
 
 
+def user_activity(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: RatingRule = RatingRule()) -> DataFrame:
+    """Per user of the users topic: valid problem submissions, competition
+    submissions and solutions, the upvote total and the floored rating
+    (null when the user has no solution or no submission)."""
+    t = F.col("tokens")
+    kind = token(t, 0)
+    counts = (
+        records.where(
+            F.coalesce(_valid_problem(t) | _valid_competition(t) | _valid_solution(t), F.lit(False))
+        )
+        .select(
+            F.when(kind == F.lit(COMPETITION), token(t, 2)).otherwise(token(t, 1)).alias("user_id"),
+            kind.alias("_k"),
+        )
+        .groupBy("user_id")
+        .agg(
+            F.count_if(F.col("_k") == F.lit(PROBLEM)).alias("problems"),
+            F.count_if(F.col("_k") == F.lit(COMPETITION)).alias("competitions"),
+            F.count_if(F.col("_k") == F.lit(SOLUTION)).alias("solutions"),
+        )
+    )
+    totals = user_totals(records, order, rule).select(
+        "user_id", "upvotes", F.floor("total").cast("long").alias("rating")
+    )
+    return counts.join(totals, on="user_id", how="inner").select(
+        "user_id", "problems", "competitions", "solutions", "upvotes", "rating"
+    )
+
+
 def user_report_from_totals(totals: DataFrame) -> DataFrame:
     """The user report from ``user_totals``: floored ratings and the best
     contributors (every user at the maximal upvote total)."""

@@ -142,6 +142,13 @@ def competition_winners(spark: SparkSession, tables_dir: str, topic: str = COMPE
     return j.competition_winners(competition_leaderboard(spark, tables_dir, topic))
 
 
+def competition_summary(spark: SparkSession, tables_dir: str, topic: str = COMPETITIONS_TOPIC) -> DataFrame:
+    """Participation and top score of every competition."""
+    events = competition_events(spark, tables_dir, topic)
+    board = j.competition_leaderboard(j.competition_totals(j.submission_points(events)))
+    return j.competition_summary(events, board)
+
+
 def competition_points_report(
     spark: SparkSession, tables_dir: str, topic: str = COMPETITIONS_TOPIC, output: str | None = None
 ) -> DataFrame:
@@ -187,6 +194,11 @@ def key_ordered_results(spark: SparkSession, tables_dir: str, topic: str = USERS
     return j.key_ordered_results(user_elo_rating(spark, tables_dir, topic))
 
 
+def user_activity(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
+    """Per-user activity on the users topic with upvotes and rating."""
+    return j.user_activity(_consumer(spark, tables_dir, topic))
+
+
 def user_report(
     spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC, output: str | None = None
 ) -> DataFrame:

@@ -352,3 +352,35 @@ SELECT topic, "partition", "offset", value, reason FROM (
 ) WHERE reason IS NOT NULL
 """
 )
+
+COMPETITION_SUMMARY = (
+    _CUT
+    + _COMPETITIONS
+    + """
+SELECT a.competition_id, a.participants, a.submissions, a.passed, t.top_points, t.winners
+FROM (
+    SELECT competition_id, count(DISTINCT user_id) AS participants, count(*) AS submissions,
+           count_if(status = 'Passed') AS passed
+    FROM competitions GROUP BY competition_id
+) a JOIN (
+    SELECT competition_id, max(points) AS top_points, count(*) AS winners FROM board b
+    WHERE points = (SELECT max(points) FROM board x WHERE x.competition_id = b.competition_id)
+    GROUP BY competition_id
+) t USING (competition_id)
+"""
+)
+
+USER_ACTIVITY = (
+    _CUT
+    + _USERS
+    + """
+, kinds AS (
+    SELECT user_id, 'solution' AS kind FROM solutions
+    UNION ALL SELECT user_id, kind FROM submissions
+)
+SELECT k.user_id, count_if(k.kind = 'problem') AS problems, count_if(k.kind = 'competition') AS competitions,
+       count_if(k.kind = 'solution') AS solutions, any_value(u.upvotes) AS upvotes, any_value(r.rating) AS rating
+FROM kinds k LEFT JOIN upvotes u USING (user_id) LEFT JOIN ratings r USING (user_id)
+GROUP BY k.user_id
+"""
+)

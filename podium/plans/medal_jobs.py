@@ -128,6 +128,13 @@ def concat_rankings(
     return m.concat_rankings(ranked, country_order)
 
 
+def country_medal_table(
+    spark: SparkSession, tables_dir: str, editions: Sequence[int] = EDITIONS, points: Points = MEDAL_POINTS
+) -> DataFrame:
+    """Medal table of athlete countries over the editions."""
+    return m.country_medal_table(m.scored_country_pairs(*_inputs(spark, tables_dir), editions, points))
+
+
 def medal_report(
     spark: SparkSession,
     tables_dir: str,

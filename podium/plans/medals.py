@@ -97,6 +97,16 @@ def with_points(df: DataFrame, table: Mapping[int, tuple[int, int, int]] = MEDAL
     )
 
 
+def scored_country_pairs(
+    athletes: DataFrame,
+    medals: DataFrame,
+    editions: Sequence[int] = EDITIONS,
+    table: Mapping[int, tuple[int, int, int]] = MEDAL_POINTS,
+) -> DataFrame:
+    """Athlete-medal pairs with the athlete's country, points and flags."""
+    return with_points(pairs(athletes, medals, editions), table)
+
+
 def athlete_medals(athletes: DataFrame, medals: DataFrame, editions: Sequence[int] = EDITIONS) -> DataFrame:
     """One row per athlete-medal pair: id, name, sport, year, medal."""
     return pairs(athletes, medals, editions).select("id", "name", "sport", "year", "medal")
@@ -200,6 +210,26 @@ def concat_rankings(ranked: DataFrame, country_order: Sequence[str] = REPORT_COU
     )
 
 
+def country_medal_table(scored: DataFrame) -> DataFrame:
+    """Medal table of athlete countries: points, medal counts and the number
+    of distinct medalled athletes per (non-null) country, numbered 1.. in
+    medal order with the country name as the last tie-break."""
+    totals = (
+        scored.where(F.col("country").isNotNull())
+        .groupBy("country")
+        .agg(*_medal_sums(), F.countDistinct("id").alias("athletes"))
+    )
+    order = [
+        F.col("total_score").desc(),
+        F.col("gold").desc(),
+        F.col("silver").desc(),
+        F.col("bronze").desc(),
+        F.col("country").asc(),
+    ]
+    ranked = number_rows(totals, order, name="rank")
+    return ranked.select(F.col("rank").cast("int"), "country", *MEDAL_COUNTS, "athletes")
+
+
 def name_lists(report: DataFrame) -> DataFrame:
     """The report as one row of two ordered name lists (athletes, coaches).
 

@@ -142,3 +142,17 @@ SELECT upper(id) AS id, upper(name) AS name, dob, height_m, weight_kg, upper(spo
        upper(coach_id) AS coach_id, edition
 FROM athlete_entries
 """
+
+COUNTRY_MEDAL_TABLE = (
+    _PAIRS
+    + """
+SELECT CAST(row_number() OVER (ORDER BY total_score DESC, gold DESC, silver DESC, bronze DESC, country) AS INTEGER)
+           AS rank, country, total_score, gold, silver, bronze, athletes
+FROM (
+    SELECT country, CAST(sum(points) AS BIGINT) AS total_score, CAST(sum(gold) AS BIGINT) AS gold,
+           CAST(sum(silver) AS BIGINT) AS silver, CAST(sum(bronze) AS BIGINT) AS bronze,
+           count(DISTINCT id) AS athletes
+    FROM p WHERE country IS NOT NULL GROUP BY country
+)
+"""
+)

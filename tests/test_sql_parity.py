@@ -27,6 +27,9 @@ CASES = [
     (medal_jobs.athlete_medals, medals_sql.ATHLETE_MEDALS),
     (medal_jobs.scored_medal_pairs, medals_sql.SCORED_MEDAL_PAIRS),
     (medal_jobs.coach_medals, medals_sql.COACH_MEDALS),
+    (medal_jobs.country_medal_table, medals_sql.COUNTRY_MEDAL_TABLE),
+    (judge_jobs.competition_summary, judge_sql.COMPETITION_SUMMARY),
+    (judge_jobs.user_activity, judge_sql.USER_ACTIVITY),
     (judge_jobs.decode_messages, judge_sql.DECODE_MESSAGES),
     (judge_jobs.until_eof, judge_sql.UNTIL_EOF),
     (judge_jobs.problem_events, judge_sql.PROBLEM_EVENTS),
