@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from podium.functions.scoring import medal_flag, medal_points
 from podium.functions.strings import uppercase_strings
 from podium.operators.ranking import number_rows, top_k_per_group
-from podium.rules import COUNTRIES, EDITIONS, MEDAL_POINTS, MEDALS, REPORT_COUNTRY_ORDER, TOP_K
+from podium.rules import EDITIONS, MEDAL_POINTS, MEDALS, REPORT_COUNTRY_ORDER, TOP_K
 
 MEDAL_COUNTS = ("total_score", "gold", "silver", "bronze")
 
