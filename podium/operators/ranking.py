@@ -7,6 +7,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators.joins import broadcast_if_small
 from podium.session import checkpoint_dir
 
 
@@ -94,7 +95,11 @@ def extremes(df: DataFrame, metric: str, how: str = "max") -> DataFrame:
 
 
 def group_extremes(df: DataFrame, by: Sequence[str], metric: str, how: str = "max") -> DataFrame:
-    """Per group, all rows whose ``metric`` equals the group's extreme; ties kept."""
+    """Per group, all rows whose ``metric`` equals the group's extreme; ties kept.
+
+    The extremes (one row per group, partially aggregated) are counted and
+    broadcast when small; a hot group never gathers in one task.
+    """
     agg = {"max": F.max, "min": F.min}[how]
-    best = df.groupBy(*by).agg(agg(metric).alias(metric))
+    best = broadcast_if_small(df.groupBy(*by).agg(agg(metric).alias(metric)))
     return df.join(best, on=[*by, metric], how="left_semi").select(*df.columns)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.messages import token
+from podium.operators.joins import broadcast_if_small
 from podium.rules import END_MARKER, Routes
-from podium.session import checkpoint_dir
 
 
 def is_end_marker(tokens: Column) -> Column:
@@ -17,24 +17,6 @@ def is_end_marker(tokens: Column) -> Column:
     return F.coalesce(token(tokens, 0) == F.lit(END_MARKER), F.lit(False))
 
 
-# Largest side broadcast after a row count: rows of a few ids and a number.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` materialized once in the checkpoint folder, marked for broadcast
-    when it holds at most ``max_rows`` rows.
-
-    Used for small derived tables whose size is not bounded by
-    configuration (one row per file, say): the size is counted, not
-    estimated, and beyond the limit the join falls back to a shuffle join
-    with AQE skew handling.
-    """
-    checkpoint_dir(df.sparkSession)
-    materialized = df.checkpoint(eager=True)
-    return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
-
-
 def cut_at_first_marker(
     df: DataFrame,
     is_marker: Column,

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from podium.functions.messages import token
 from podium.functions.numbers import is_long, parse_long
-from podium.operators.streams import broadcast_if_small, cut_at_first_marker, is_end_marker
+from podium.operators.joins import broadcast_if_small
+from podium.operators.streams import cut_at_first_marker, is_end_marker
 from podium.plans.judge import TOPIC_STREAM, _marker_prefilter, decode_records, tokenized_log
 from podium.rules import (
     COMPETITION,

@@ -76,11 +76,12 @@ def as_topic_records(messages: DataFrame, partitions: int = 1) -> DataFrame:
 def write_topics(records: DataFrame, path: str, mode: str = "append") -> None:
     """Publish topic records to a Parquet topic folder, partitioned by topic.
 
-    Within each topic partition the rows are written in offset order.
+    Every task writes its own files, each sorted by (partition, offset); the
+    offset column carries the order readers consume in, so no shuffle is
+    needed to keep a stream's order.
     """
     (
-        records.repartition("topic", "partition")
-        .sortWithinPartitions("topic", "partition", "offset")
+        records.sortWithinPartitions("topic", "partition", "offset")
         .write.mode(mode)
         .partitionBy("topic")
         .parquet(path)
