@@ -14,6 +14,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators.joins import broadcast_if_small
+
 
 def ordered_fold_sum(
     df: DataFrame,
@@ -61,3 +63,53 @@ def unordered_sum(
     shuffle, so no task sees more than one partial per key and map task.
     """
     return df.groupBy(*keys).agg((F.lit(float(seed)) + F.sum(value.cast("double"))).alias(name))
+
+
+# Unit round-off of a double (round to nearest).
+_U = 2.0**-53
+
+
+def fold_stats(value: Column) -> list[Column]:
+    """Partial aggregates that bound a one-at-a-time sum: the sum in any
+    order, the sum of magnitudes and the count."""
+    x = value.cast("double")
+    return [F.sum(x).alias("_fs"), F.sum(F.abs(x)).alias("_fa"), F.count(x).alias("_fn")]
+
+
+def floored_fold_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    order: Sequence[str],
+    seed: float = 0.0,
+    name: str = "value",
+    stats: DataFrame | None = None,
+) -> DataFrame:
+    """``floor(seed + v1 + v2 + ...)`` per key with the values added one at a
+    time in ``order`` - exact, but without ordering most keys.
+
+    A sum in any order differs from the one-at-a-time sum by at most
+    ``E = 4 (n + 1) u (|seed| + sum |v|) + 4 u |seed + sum|`` (``u`` the unit
+    round-off; every addition errs by at most ``u`` times its operands'
+    magnitude, and the factor 4 covers both sums and the bound's own
+    rounding). When ``seed + sum - E`` and ``seed + sum + E`` floor to the
+    same integer, that integer is the answer; the partial aggregate gives it
+    with map-side combining. Only keys whose floor is still open - values
+    summing to within ``E`` of an integer, or keys so long that ``E``
+    exceeds 1 - are folded in order by ``ordered_fold_sum``, after a semi-join
+    with the (counted, usually broadcast) set of those keys.
+
+    ``stats`` may hold ``fold_stats`` per key already (to share one
+    aggregation with other per-key sums).
+    """
+    if stats is None:
+        stats = df.groupBy(*keys).agg(*fold_stats(value))
+    total = F.lit(float(seed)) + F.col("_fs")
+    bound = F.lit(4 * _U) * (
+        (F.col("_fn").cast("double") + F.lit(1.0)) * (F.lit(abs(float(seed))) + F.col("_fa")) + F.abs(total)
+    )
+    low, high = F.floor(total - bound), F.floor(total + bound)
+    settled = stats.where(low == high).select(*keys, low.cast("long").alias(name))
+    open_keys = broadcast_if_small(stats.where(low != high).select(*keys))
+    ordered = ordered_fold_sum(df.join(open_keys, on=list(keys), how="left_semi"), keys, value, order, seed, "_t")
+    return settled.unionByName(ordered.select(*keys, F.floor("_t").cast("long").alias(name)))

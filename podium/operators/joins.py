@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import checkpoint_dir
-
 # Largest side broadcast after a row count: rows of a few ids and a number.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` materialized once in the checkpoint folder, marked for broadcast
-    when it holds at most ``max_rows`` rows.
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
     Used for small derived tables whose size is not bounded by
-    configuration (one row per file, say): the size is counted, not
-    estimated, and beyond the limit the join falls back to a shuffle join
-    with AQE skew handling.
+    configuration (one row per file, the keys left open by a bound): the
+    size is counted, not estimated. The count caches the table, so the join
+    reads it instead of computing it again; ``df`` must be deterministic,
+    which also makes a lost cached block safe to recompute. Beyond the limit
+    the cache is dropped and the join is left to the planner (a shuffle join
+    with AQE skew handling).
     """
-    checkpoint_dir(df.sparkSession)
-    materialized = df.checkpoint(eager=True)
-    return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

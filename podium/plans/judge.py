@@ -29,7 +29,7 @@ from podium.functions.numbers import is_long, parse_long
 from podium.functions.scoring import difficulty_weight, rating_delta as delta_expr, speed_bonus, status_weight
 from podium.functions.scoring import submission_points as points_expr
 from podium.functions.strings import tokenize
-from podium.operators.folds import ordered_fold_sum, unordered_sum
+from podium.operators.folds import floored_fold_sum, fold_stats, ordered_fold_sum, unordered_sum
 from podium.operators.ranking import extremes, group_extremes, number_rows
 from podium.operators.streams import cut_at_first_marker, is_end_marker, route, spread
 from podium.rules import (
@@ -326,10 +326,19 @@ def competition_totals(
 
 
 def competition_leaderboard(totals: DataFrame) -> DataFrame:
-    """Floored points of every participant; zeros included."""
+    """Floored points of every participant from unfloored totals; zeros included."""
     return totals.select("competition_id", "user_id", F.floor("total").cast("long").alias("points"))
 
 
+def floored_leaderboard(points: DataFrame, order: Sequence[str] = TOPIC_ORDER) -> DataFrame:
+    """Floored points per (competition_id, user_id), the points added from 0
+    in arrival order; only participants whose floor an any-order sum cannot
+    settle are ordered (``floored_fold_sum``)."""
+    return floored_fold_sum(
+        points, ["competition_id", "user_id"], F.col("points"), order, seed=0.0, name="points"
+    )
+
+
 def competition_winners(leaderboard: DataFrame) -> DataFrame:
     """Per competition, every user at the maximal floored points."""
     return group_extremes(leaderboard, ["competition_id"], "points", "max")
@@ -389,27 +398,28 @@ def rating_totals(
 
 
 def user_elo_rating(totals: DataFrame) -> DataFrame:
-    """Floored rating per user."""
+    """Floored rating per user from unfloored totals."""
     return totals.select("user_id", F.floor("total").cast("long").alias("rating"))
 
 
+def floored_ratings(
+    deltas: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: RatingRule = RatingRule()
+) -> DataFrame:
+    """Floored rating per user: 1200 plus the deltas in arrival order, with
+    only the users whose floor is open ordered (``floored_fold_sum``)."""
+    return floored_fold_sum(deltas, ["user_id"], F.col("delta"), order, seed=rule.initial, name="rating")
+
+
 def key_ordered_results(ratings: DataFrame) -> DataFrame:
     """Ratings listed by user id (code-point order) with an explicit position."""
     numbered = number_rows(ratings, [F.col("user_id").asc_nulls_first()], name="position")
     return numbered.select(F.col("position").cast("long"), "user_id", "rating")
 
 
-def user_totals(
-    records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: RatingRule = RatingRule()
-) -> DataFrame:
-    """Per user of the users topic, in one shuffle: the unfloored rating
-    (null without a valid submission) and the upvote total (null without a
-    valid solution).
-
-    Solutions and submissions are keyed by user together and sorted by
-    arrival once. The rating fold adds 0.0 for a solution row, which leaves
-    a double unchanged, so it equals the fold over submissions alone.
-    """
+def _user_rows(records: DataFrame, order: Sequence[str], rule: RatingRule) -> DataFrame:
+    """Valid records of the users topic as (order, user_id, _d, _u, _s): the
+    rating delta of a submission, the upvotes of a solution, and whether the
+    row is a submission."""
     t = F.col("tokens")
     solution = F.coalesce(_valid_solution(t), F.lit(False))
     problem = F.coalesce(_valid_problem(t), F.lit(False))
@@ -418,28 +428,38 @@ def user_totals(
     status = F.when(problem, token(t, 6)).otherwise(token(t, 7))
     difficulty = F.when(problem, token(t, 4)).otherwise(token(t, 5))
     runtime = parse_long(F.when(problem, token(t, 8)).otherwise(token(t, 9)))
-    rows = records.where(solution | submission).select(
+    return records.where(solution | submission).select(
         *order,
         user.alias("user_id"),
-        F.when(submission, delta_expr(status, difficulty, runtime, rule)).otherwise(F.lit(0.0)).alias("_d"),
+        F.when(submission, delta_expr(status, difficulty, runtime, rule)).alias("_d"),
         F.when(solution, parse_long(token(t, 4))).alias("_u"),
-        submission.cast("int").alias("_s"),
+        submission.alias("_s"),
+    )
+
+
+def user_scores(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: RatingRule = RatingRule()) -> DataFrame:
+    """Per user of the users topic: the floored rating (null without a valid
+    submission) and the upvote total (null without a valid solution).
+
+    One partial aggregate per user gives the upvotes and the bounds of the
+    rating sum; only users whose floored rating it cannot settle have their
+    submissions folded in order.
+    """
+    rows = _user_rows(records, order, rule)
+    stats = rows.groupBy("user_id").agg(
+        *fold_stats(F.col("_d")), F.sum("_u").cast("long").alias("upvotes"), F.max(F.col("_s").cast("int")).alias("_has")
     )
-    w = Window.partitionBy("user_id").orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = rows.withColumn("_rn", F.row_number().over(w))
-    seeded = ranked.withColumn(
-        "_d", F.when(F.col("_rn") == 1, F.lit(rule.initial) + F.col("_d")).otherwise(F.col("_d"))
+    ratings = floored_fold_sum(
+        rows.where(F.col("_s")),
+        ["user_id"],
+        F.col("_d"),
+        order,
+        seed=rule.initial,
+        name="rating",
+        stats=stats.where(F.col("_has") == 1),
     )
-    per_user = seeded.select(
-        "user_id",
-        "_rn",
-        F.sum("_d").over(whole).alias("_total"),
-        F.sum("_u").over(whole).alias("upvotes"),
-        F.max("_s").over(whole).alias("_has"),
-    ).where(F.col("_rn") == 1)
-    return per_user.select(
-        "user_id", F.when(F.col("_has") == 1, F.col("_total")).alias("total"), F.col("upvotes").cast("long")
+    return stats.select("user_id", "upvotes").join(ratings, on="user_id", how="left").select(
+        "user_id", "rating", "upvotes"
     )
 
 
@@ -464,18 +484,14 @@ def user_activity(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule:
             F.count_if(F.col("_k") == F.lit(SOLUTION)).alias("solutions"),
         )
     )
-    totals = user_totals(records, order, rule).select(
-        "user_id", "upvotes", F.floor("total").cast("long").alias("rating")
-    )
-    return counts.join(totals, on="user_id", how="inner").select(
+    return counts.join(user_scores(records, order, rule), on="user_id", how="inner").select(
         "user_id", "problems", "competitions", "solutions", "upvotes", "rating"
     )
 
 
-def user_report_from_totals(totals: DataFrame) -> DataFrame:
-    """The user report from ``user_totals``: floored ratings and the best
+def user_report_from_scores(scored: DataFrame) -> DataFrame:
+    """The user report from ``user_scores``: floored ratings and the best
     contributors (every user at the maximal upvote total)."""
-    scored = totals.select("user_id", F.floor("total").cast("long").alias("rating"), "upvotes")
     best = extremes(scored.where(F.col("upvotes").isNotNull()), "upvotes", "max").select(
         "user_id", F.lit(True).alias("_best")
     )

@@ -127,7 +127,7 @@ def competition_totals(spark: SparkSession, tables_dir: str, topic: str = COMPET
 
 
 def competition_leaderboard(spark: SparkSession, tables_dir: str, topic: str = COMPETITIONS_TOPIC) -> DataFrame:
-    return j.competition_leaderboard(competition_totals(spark, tables_dir, topic))
+    return j.floored_leaderboard(submission_points(spark, tables_dir, topic))
 
 
 def competition_leaderboard_unordered(
@@ -145,8 +145,7 @@ def competition_winners(spark: SparkSession, tables_dir: str, topic: str = COMPE
 def competition_summary(spark: SparkSession, tables_dir: str, topic: str = COMPETITIONS_TOPIC) -> DataFrame:
     """Participation and top score of every competition."""
     events = competition_events(spark, tables_dir, topic)
-    board = j.competition_leaderboard(j.competition_totals(j.submission_points(events)))
-    return j.competition_summary(events, board)
+    return j.competition_summary(events, j.floored_leaderboard(j.submission_points(events)))
 
 
 def competition_points_report(
@@ -182,7 +181,7 @@ def rating_totals(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC
 
 
 def user_elo_rating(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
-    return j.user_elo_rating(rating_totals(spark, tables_dir, topic))
+    return j.floored_ratings(rating_delta(spark, tables_dir, topic))
 
 
 def user_elo_rating_unordered(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
@@ -203,7 +202,7 @@ def user_report(
     spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC, output: str | None = None
 ) -> DataFrame:
     """The users consumer: ratings and best contributors, written sorted by user."""
-    report = j.user_report_from_totals(j.user_totals(_consumer(spark, tables_dir, topic)))
+    report = j.user_report_from_scores(j.user_scores(_consumer(spark, tables_dir, topic)))
     target = output or scratch_dir(spark, "user-report")
     write_report(report, target, sort_by=["user_id"])
     return read_report(spark, target)
@@ -238,7 +237,7 @@ def log_to_user_report(
 ) -> DataFrame:
     """Raw log -> users topic -> ratings (seq order) and best contributors."""
     records = _log_records(spark, tables_dir, routes.users, routes)
-    report = j.user_report_from_totals(j.user_totals(records, order=j.LOG_ORDER))
+    report = j.user_report_from_scores(j.user_scores(records, order=j.LOG_ORDER))
     target = output or scratch_dir(spark, "log-user-report")
     write_report(report, target, sort_by=["user_id"])
     return read_report(spark, target)
@@ -250,8 +249,7 @@ def log_to_competition_leaderboard(
     """Raw log -> competitions topic -> floored points per competition and user."""
     records = _log_records(spark, tables_dir, routes.competitions, routes)
     keep = j.LOG_ORDER
-    totals = j.competition_totals(j.submission_points(j.competition_events(records, keep), keep), order=keep)
-    board = j.competition_leaderboard(totals)
+    board = j.floored_leaderboard(j.submission_points(j.competition_events(records, keep), keep), order=keep)
     target = output or scratch_dir(spark, "log-competitions")
     write_report(board, target, sort_by=["competition_id", "user_id"])
     return read_report(spark, target)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from podium.functions.strings import tokenize
-from podium.operators.folds import ordered_fold_sum, unordered_sum
+from podium.operators.folds import floored_fold_sum, ordered_fold_sum, unordered_sum
 from podium.operators.ranking import extremes, group_extremes, number_rows, top_k_per_group
 
 
@@ -75,3 +76,23 @@ def test_tokenize_like_python_strip_and_split(spark):
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [r.t for r in df.select(tokenize(F.col("line")).alias("t")).collect()]
     assert got == [s.strip().split(" ") for s in lines]
+
+
+def test_floored_fold_settles_most_keys_and_orders_the_rest(spark):
+    rnd = random.Random(11)
+    data = []
+    for k in range(60):
+        n = 1 + k * 7
+        # keys 0, 3, 6, ... hold values whose sum lands on an integer, where
+        # only the one-at-a-time order decides the floor
+        pool = [19.6, 0.1, 0.7, 0.2] if k % 3 == 0 else [rnd.uniform(-50, 50) for _ in range(5)]
+        data += [(f"k{k}", rnd.randrange(3), i, rnd.choice(pool)) for i in range(n)]
+    data += [("five", 0, i, 19.6) for i in range(5)]
+    rnd.shuffle(data)
+    df = spark.createDataFrame(data, "k string, p int, o int, x double").repartition(6)
+    got = {r.k: r.value for r in floored_fold_sum(df, ["k"], F.col("x"), ["p", "o"], seed=1200.0).collect()}
+    expected = {}
+    for k, p, o, x in sorted(data, key=lambda t: (t[0], t[1], t[2])):
+        expected[k] = expected.get(k, 1200.0) + x
+    assert got == {k: math.floor(v) for k, v in expected.items()}
+    assert got["five"] == 1297
