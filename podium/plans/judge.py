@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -446,8 +447,10 @@ def user_scores(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: Ra
     submissions folded in order.
     """
     rows = _user_rows(records, order, rule)
-    stats = rows.groupBy("user_id").agg(
-        *fold_stats(F.col("_d")), F.sum("_u").cast("long").alias("upvotes"), F.max(F.col("_s").cast("int")).alias("_has")
+    stats = (
+        rows.groupBy("user_id")
+        .agg(*fold_stats(F.col("_d")), F.sum("_u").cast("long").alias("upvotes"), F.max(F.col("_s").cast("int")).alias("_has"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ratings = floored_fold_sum(
         rows.where(F.col("_s")),
