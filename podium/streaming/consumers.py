@@ -13,9 +13,8 @@ Each consumer runs as two streaming queries with their own checkpoints:
    state up to date: counts and sums with Spark's streaming aggregation,
    ordered double folds with ``applyInPandasWithState`` (one running total
    per key). Each micro-batch upserts the changed keys into a result table
-   (``foreachBatch``): the rows are written under ``batch=<id>``, replacing
-   any earlier attempt of the same batch, and a reader takes each key's row
-   of the highest batch.
+   (``foreachBatch``): the rows are appended under ``batch=<id>`` and a
+   reader takes each key's row of the highest batch.
 
 ``trigger(availableNow=True)`` makes a bounded run: the end of the available
 input ends the run just like an end marker does. Restarting with the same
@@ -129,12 +128,14 @@ def read_gated(spark: SparkSession, gated_path: str) -> DataFrame:
 def upsert_sink(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer that upserts the changed keys of a micro-batch.
 
-    The rows go to ``<path>/batch=<id>``, replacing an earlier attempt of the
-    same micro-batch, so a retried batch writes the same rows once.
+    The rows are appended under ``<path>/batch=<id>``. A retried micro-batch
+    recomputes the same rows from the same offsets, so a second copy only
+    repeats identical rows of that batch, which the latest-row reader
+    (``read_upserted``) collapses; nothing is ever deleted.
     """
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        changed.write.mode("append").parquet(os.path.join(path, f"batch={batch_id}"))
 
     return write
 

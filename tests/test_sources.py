@@ -11,6 +11,7 @@ from podium.sources.files import read_edition_files, read_log_files, read_medal_
 
 
 def test_medal_csv_round_trip_keeps_every_value(spark, workdir):
+    # made-up awards with the awkward values a CSV must carry
     rows = [
         ("a_1", "swim", "women's 4x100, relay", 2012, "USA ", "gold "),
         ("a_1", "swim", "women's 4x100, relay", 2012, "USA ", "gold "),
