@@ -384,3 +384,12 @@ FROM kinds k LEFT JOIN upvotes u USING (user_id) LEFT JOIN ratings r USING (user
 GROUP BY k.user_id
 """
 )
+
+COMPETITION_POINTS_REPORT = (
+    _CUT
+    + _COMPETITIONS
+    + """
+SELECT competition_id, map_from_entries(list(struct_pack(k := user_id, v := points) ORDER BY user_id)) AS points
+FROM board GROUP BY competition_id
+"""
+)

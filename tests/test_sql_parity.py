@@ -47,6 +47,7 @@ CASES = [
     (judge_jobs.competition_totals, judge_sql.COMPETITION_TOTALS),
     (judge_jobs.competition_leaderboard, judge_sql.COMPETITION_LEADERBOARD),
     (judge_jobs.competition_winners, judge_sql.COMPETITION_WINNERS),
+    (judge_jobs.competition_points_report, judge_sql.COMPETITION_POINTS_REPORT),
     (judge_jobs.contributor_upvotes, judge_sql.CONTRIBUTOR_UPVOTES),
     (judge_jobs.best_contributor, judge_sql.BEST_CONTRIBUTOR),
     (judge_jobs.rating_delta, judge_sql.RATING_DELTA),
