@@ -48,18 +48,22 @@ def until_eof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def problem_events(spark: SparkSession, tables_dir: str, topic: str = PROBLEMS_TOPIC) -> DataFrame:
+    """Valid problem submissions on the problems topic, typed."""
     return j.problem_events(_consumer(spark, tables_dir, topic))
 
 
 def competition_events(spark: SparkSession, tables_dir: str, topic: str = COMPETITIONS_TOPIC) -> DataFrame:
+    """Valid competition submissions on the competitions topic, typed."""
     return j.competition_events(_consumer(spark, tables_dir, topic))
 
 
 def solution_events(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
+    """Valid solution posts on the users topic with their upvotes."""
     return j.solution_events(_consumer(spark, tables_dir, topic))
 
 
 def unified_submissions(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
+    """Problem and competition submissions on the users topic in one shape."""
     return j.unified_submissions(_consumer(spark, tables_dir, topic))
 
 
@@ -77,6 +81,7 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, output: str | N
 
 
 def validate_submission_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A verdict and first failing check for every log line."""
     return q.validate_submission_lines(tables.submission_log(spark, tables_dir))
 
 
@@ -84,18 +89,22 @@ def validate_submission_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def language_counts(spark: SparkSession, tables_dir: str, topic: str = PROBLEMS_TOPIC) -> DataFrame:
+    """Valid problem submissions per language."""
     return j.language_counts(problem_events(spark, tables_dir, topic))
 
 
 def category_pass_rates(spark: SparkSession, tables_dir: str, topic: str = PROBLEMS_TOPIC) -> DataFrame:
+    """Passed, total and pass rate per problem category."""
     return j.category_pass_rates(problem_events(spark, tables_dir, topic))
 
 
 def most_used_language(spark: SparkSession, tables_dir: str, topic: str = PROBLEMS_TOPIC) -> DataFrame:
+    """The language(s) with the most problem submissions."""
     return j.most_used_language(problem_events(spark, tables_dir, topic))
 
 
 def most_difficult_category(spark: SparkSession, tables_dir: str, topic: str = PROBLEMS_TOPIC) -> DataFrame:
+    """The category or categories with the lowest pass rate."""
     return j.most_difficult_category(problem_events(spark, tables_dir, topic))
 
 
@@ -119,14 +128,17 @@ def problem_stats_report(
 def submission_points(
     spark: SparkSession, tables_dir: str, topic: str = COMPETITIONS_TOPIC, rule: CompetitionWeights = CompetitionWeights()
 ) -> DataFrame:
+    """Weights, speed bonus and points of every valid competition submission."""
     return j.submission_points(competition_events(spark, tables_dir, topic), rule=rule)
 
 
 def competition_totals(spark: SparkSession, tables_dir: str, topic: str = COMPETITIONS_TOPIC) -> DataFrame:
+    """Unfloored points per competition and user, added in arrival order."""
     return j.competition_totals(submission_points(spark, tables_dir, topic))
 
 
 def competition_leaderboard(spark: SparkSession, tables_dir: str, topic: str = COMPETITIONS_TOPIC) -> DataFrame:
+    """Floored points of every participant of every competition."""
     return j.floored_leaderboard(submission_points(spark, tables_dir, topic))
 
 
@@ -139,6 +151,7 @@ def competition_leaderboard_unordered(
 
 
 def competition_winners(spark: SparkSession, tables_dir: str, topic: str = COMPETITIONS_TOPIC) -> DataFrame:
+    """The winner or tied winners of each competition."""
     return j.competition_winners(competition_leaderboard(spark, tables_dir, topic))
 
 
@@ -163,24 +176,29 @@ def competition_points_report(
 
 
 def contributor_upvotes(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
+    """Upvote total of every user with a valid solution."""
     return j.contributor_upvotes(solution_events(spark, tables_dir, topic))
 
 
 def best_contributor(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
+    """The user(s) with the most upvotes."""
     return j.best_contributor(solution_events(spark, tables_dir, topic))
 
 
 def rating_delta(
     spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC, rule: RatingRule = RatingRule()
 ) -> DataFrame:
+    """Rating change of every valid problem or competition submission."""
     return j.rating_delta(unified_submissions(spark, tables_dir, topic), rule=rule)
 
 
 def rating_totals(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
+    """Unfloored rating per user: 1200 plus the deltas in arrival order."""
     return j.rating_totals(rating_delta(spark, tables_dir, topic))
 
 
 def user_elo_rating(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
+    """Floored rating of every user with a valid submission."""
     return j.floored_ratings(rating_delta(spark, tables_dir, topic))
 
 
@@ -190,6 +208,7 @@ def user_elo_rating_unordered(spark: SparkSession, tables_dir: str, topic: str =
 
 
 def key_ordered_results(spark: SparkSession, tables_dir: str, topic: str = USERS_TOPIC) -> DataFrame:
+    """Ratings in user id order with their position."""
     return j.key_ordered_results(user_elo_rating(spark, tables_dir, topic))
 
 
