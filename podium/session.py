@@ -16,6 +16,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # No Python call-site capture on every DataFrame call (error context only)
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
