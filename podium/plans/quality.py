@@ -128,3 +128,30 @@ def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = quarantine_reasons(records)
     clean = checked.where(F.col("reason").isNull()).drop("reason")
     return clean, checked.where(F.col("reason").isNotNull())
+
+
+def strict_consumer_records(records: DataFrame, topic: str) -> DataFrame:
+    """What a consumer of ``topic`` sees, failing the job on the first record
+    it cannot use instead of skipping it (the message names the record and
+    the reason). Use where malformed input must stop a run.
+
+    The check is part of the projection that hands each value on, above the
+    end-marker cut, so records after a marker are never checked.
+    """
+    checked = quarantine_reasons(records.where(F.col("topic") == F.lit(topic)))
+    failure = F.raise_error(
+        F.concat(
+            F.lit("unusable record on "),
+            F.col("topic"),
+            F.lit(" partition "),
+            F.col("partition").cast("string"),
+            F.lit(" offset "),
+            F.col("offset").cast("string"),
+            F.lit(": "),
+            F.col("reason"),
+        )
+    )
+    guarded = checked.select(
+        "topic", "partition", "offset", F.when(F.col("reason").isNull(), F.col("value")).otherwise(failure).alias("value")
+    )
+    return decode_records(guarded)

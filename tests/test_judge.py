@@ -176,3 +176,13 @@ def test_log_routing_and_cut_per_file(spark):
     assert upvotes == {"u": 3, "v": 2}
     verdicts = {r.seq: r.reason for r in q.validate_submission_lines(log).collect()}
     assert verdicts == {1: None, 2: None, 3: "unknown_kind", 4: "eof", 5: "after_eof", 6: "bad_number", 7: None}
+
+
+def test_strict_consumers_fail_on_unusable_records(spark):
+    import pytest
+
+    good = [(P, 0, 0, problem("u", "DP", "Easy", "Passed", "Go", "10")), (P, 0, 1, ["EOF"])]
+    assert q.strict_consumer_records(topic_records(spark, good), P).count() == 1
+    bad = good[:1] + [(P, 0, 1, problem("u", "DP", "Easy", "Passed", "Go", "0"))]
+    with pytest.raises(Exception, match="offset 1: zero_runtime"):
+        q.strict_consumer_records(topic_records(spark, bad), P).collect()
