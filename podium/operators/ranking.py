@@ -71,9 +71,9 @@ def number_rows(
         F.col("_first"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    if not by:
-        # One row per partition: bounded by the partition count.
-        starts = F.broadcast(starts)
+    # One row per partition, plus one per group spanning partitions: bounded
+    # by the partition count without groups, counted before broadcast with.
+    starts = F.broadcast(starts) if not by else broadcast_if_small(starts)
     cond = F.col("_pid") == F.col("_spid")
     for b in by:
         cond = cond & F.col(b).eqNullSafe(F.col(f"_s_{b}"))
