@@ -25,19 +25,37 @@ def ordered_fold_sum(
     order: Sequence[str],
     seed: float = 0.0,
     name: str = "total",
+    key_table: DataFrame | None = None,
 ) -> DataFrame:
     """``seed + v1 + v2 + ...`` per key, added one at a time in ``order``.
 
     Runs as a sort-based window: rows are shuffled by key and sorted by
     ``order``; Spark's window sum then updates its buffer row by row in that
-    order, which is exactly the sequential fold. The seed is folded into the
-    first row (``0.0 + (seed + v1) == seed + v1``). Memory per task stays
+    order, which is exactly the sequential fold. Memory per task stays
     bounded because window buffers spill, but a key's rows are processed by
     one task: the fold is sequential by definition. ``unordered_sum`` is the
     partially aggregated alternative for hot keys.
+
+    The seed enters as the first value of each key. With ``key_table`` (the
+    distinct keys, already at hand) it is a seed row sorted before the key's
+    rows, so one window pass does it all; otherwise the first row is found
+    by ``row_number`` and carries ``seed + v1`` (``0.0 + (seed + v1)`` equals
+    ``seed + v1``).
     """
     ks = [F.col(k) for k in keys]
     os_ = [F.col(o) for o in order]
+    if key_table is not None:
+        data = df.select(*ks, *os_, value.cast("double").alias("_x"), F.lit(False).alias("_seed"))
+        seeds = key_table.select(
+            *ks,
+            *[F.lit(None).cast(df.schema[o].dataType).alias(o) for o in order],
+            F.lit(float(seed)).alias("_x"),
+            F.lit(True).alias("_seed"),
+        )
+        w = Window.partitionBy(*ks).orderBy(F.col("_seed").desc(), *os_)
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        folded = data.unionByName(seeds).withColumn(name, F.sum("_x").over(whole))
+        return folded.where(F.col("_seed")).select(*ks, F.col(name))
     w = Window.partitionBy(*ks).orderBy(*os_)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = df.select(*ks, *os_, value.cast("double").alias("_x")).withColumn("_rn", F.row_number().over(w))
@@ -114,5 +132,7 @@ def floored_fold_sum(
     low, high = F.floor(total - bound), F.floor(total + bound)
     settled = stats.where(low == high).select(*keys, low.cast("long").alias(name))
     open_keys = broadcast_if_small(stats.where(low != high).select(*keys))
-    ordered = ordered_fold_sum(df.join(open_keys, on=list(keys), how="left_semi"), keys, value, order, seed, "_t")
+    ordered = ordered_fold_sum(
+        df.join(open_keys, on=list(keys), how="left_semi"), keys, value, order, seed, "_t", key_table=open_keys
+    )
     return settled.unionByName(ordered.select(*keys, F.floor("_t").cast("long").alias(name)))
