@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from podium.__main__ import jobs, main
+from podium.plans import medal_jobs
 
 
 def test_list_and_run(spark, smallest, workdir, capsys):
@@ -14,4 +15,5 @@ def test_list_and_run(spark, smallest, workdir, capsys):
     assert set(jobs()) >= {"medal_report", "log_to_user_report", "validate_submission_lines"}
     target = os.path.join(workdir, "best")
     assert main(["run", "best_athlete_per_sport", smallest, "--write", target]) == 0
-    assert spark.read.parquet(target).count() == 16
+    expected = medal_jobs.best_athlete_per_sport(spark, smallest).collect()
+    assert sorted(spark.read.parquet(target).collect()) == sorted(expected)
