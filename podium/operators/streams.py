@@ -69,15 +69,16 @@ def route(df: DataFrame, tokens: str = "tokens", routes: Routes = Routes()) -> D
     return df.withColumn("topic", F.explode(route_topics(F.col(tokens), routes)))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch input over the cluster's cores when it arrives in
-    fewer partitions than that (a few large row groups), so per-record
-    parsing runs in parallel. Inputs already split wider - every large table
-    - and streams pass through unchanged, with no shuffle added.
+def spread(df: DataFrame, by: Sequence[str] = (), min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input over the cluster's cores when it arrives in fewer
+    partitions than that (a few large row groups), so per-record parsing runs
+    in parallel. ``by`` names unique columns to hash on (no local sort, unlike
+    round-robin). Inputs already split wider - every large table - and
+    streams pass through unchanged, with no shuffle added.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *by) if by else df.repartition(target)

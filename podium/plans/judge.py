@@ -98,12 +98,12 @@ def consumer_records(records: DataFrame, topic: str) -> DataFrame:
     """What a consumer of ``topic`` sees: its decoded records up to the end
     marker of each partition. The topic filter reaches the Parquet scan."""
     scoped = records.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value")
-    return until_eof(decode_records(spread(scoped)))
+    return until_eof(decode_records(spread(scoped, by=["partition", "offset"])))
 
 
 def tokenized_log(log: DataFrame) -> DataFrame:
     """Log lines with ``tokens`` (stripped, split on single spaces)."""
-    return decode_once(spread(log), tokenize(F.col("line")))
+    return decode_once(spread(log, by=["seq"]), tokenize(F.col("line")))
 
 
 def routed_log(log: DataFrame, routes: Routes = Routes()) -> DataFrame:
