@@ -4,6 +4,7 @@ strings (hypothesis draws the samples; Spark evaluates them in one job)."""
 from __future__ import annotations
 
 import json
+import math
 import re
 
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from podium.functions.messages import decode_message
+from podium.operators.folds import floored_fold_sum
 from podium.functions.numbers import parse_long
 from podium.functions.strings import tokenize
 
@@ -77,3 +79,21 @@ def test_integers_are_minus_and_ascii_digits_within_64_bits(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.n for r in df.select(parse_long(F.col("t")).alias("n")).collect()]
     assert got == [_python_long(t) for t in texts]
+
+
+VALUES = st.one_of(
+    st.sampled_from([19.6, 0.1, 0.2, 0.7, 9.6, 1.92, -2.88, 0.5, 1.0, 100.0]),
+    st.floats(min_value=-1e4, max_value=1e4, allow_nan=False, allow_infinity=False),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4), VALUES), min_size=1, max_size=150), st.sampled_from([0.0, 1200.0]))
+def test_floored_fold_equals_the_sequential_floor(spark, rows, seed):
+    data = [(f"k{k}", i, x) for i, (k, x) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, o int, x double").repartition(3)
+    got = {r.k: r.value for r in floored_fold_sum(df, ["k"], F.col("x"), ["o"], seed=seed).collect()}
+    expected = {}
+    for k, _, x in data:
+        expected[k] = expected.get(k, seed) + x
+    assert got == {k: math.floor(v) for k, v in expected.items()}
