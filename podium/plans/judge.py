@@ -32,7 +32,7 @@ from podium.functions.scoring import submission_points as points_expr
 from podium.functions.strings import tokenize
 from podium.operators.folds import floored_fold_sum, fold_stats, ordered_fold_sum, unordered_sum
 from podium.operators.ranking import extremes, group_extremes, number_rows
-from podium.operators.streams import cut_at_first_marker, is_end_marker, route, spread
+from podium.operators.streams import cut_at_first_marker, is_end_marker, route, route_topics, spread
 from podium.rules import (
     COMPETITION,
     COMPETITION_FIELDS,
@@ -137,9 +137,14 @@ def cut_log(log: DataFrame) -> DataFrame:
 
 def log_consumer_records(log: DataFrame, topic: str, routes: Routes = Routes()) -> DataFrame:
     """What a consumer of ``topic`` sees when the log is routed: the copies on
-    that topic, cut per source file at its first end-marker line."""
-    copies = route(cut_log(log), routes=routes).where(F.col("topic") == F.lit(topic))
-    return copies.select("seq", "source_file", "line", "topic", "tokens")
+    that topic, cut per source file at its first end-marker line.
+
+    A line has at most one copy per topic, so the copies on one topic are the
+    lines whose routes contain it; no row is multiplied and filtered again.
+    """
+    lines = cut_log(log)
+    on_topic = lines.where(F.array_contains(route_topics(F.col("tokens"), routes), F.lit(topic)))
+    return on_topic.select("seq", "source_file", "line", F.lit(topic).alias("topic"), "tokens")
 
 
 # ---------------------------------------------------------------- typed events
