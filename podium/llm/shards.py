@@ -26,6 +26,11 @@ def shard_count(spark: SparkSession) -> int:
     return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """One bucket for each shuffle partition; every shard writes each of them a row."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_shards(docs: DataFrame, id_col: str) -> DataFrame:
     """``docs`` with the number of each row's shard."""
     count = shard_count(docs.sparkSession)

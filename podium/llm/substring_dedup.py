@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from podium.llm.shards import MESSAGE, SHARD, Heard, answered, bucket_ends, grouped, in_shards, messages, pack, shard_count, unpack
+from podium.llm.shards import MESSAGE, SHARD, Heard, answered, bucket_count, bucket_ends, grouped, in_shards, messages, pack, unpack
 from podium.llm.text import window_hashes, word_hashes, words_of
 
 # Differences of these residues give every residue modulo 7.
@@ -117,7 +117,7 @@ def remove_repeated_passages(
     if length <= PERIOD:
         raise ValueError(f"windows must be longer than {PERIOD} words")
     spark = docs.sparkSession
-    buckets = shard_count(spark)
+    buckets = bucket_count(spark)
     sharded = in_shards(docs, id_col)
 
     def send_anchors(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
