@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.simhash_dedup import near_duplicates
 from podium.llm.substring_dedup import remove_repeated_passages
 
 
@@ -17,3 +18,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = remove_repeated_passages(docs)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash over four-word shingles, and the near-duplicate component it belongs to (at most four bits apart)."""
+    found = near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
