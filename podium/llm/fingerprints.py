@@ -71,7 +71,7 @@ def with_next(docs: DataFrame, id_col: str) -> DataFrame:
     Documents follow one another by descending id, and the first follows the
     last. Only the ranges' bounds and first ids pass through the driver.
     """
-    parts = shard_count(docs.sparkSession)
+    parts = 2 * shard_count(docs.sparkSession)
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
     rows = docs.withColumn("__order", number).withColumn("__double", F.col("__order").cast("double"))
     bounds = rows.stat.approxQuantile("__double", [i / parts for i in range(1, parts)], 0.25 / parts)

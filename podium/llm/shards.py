@@ -22,8 +22,8 @@ MESSAGE = f"{SHARD} int, __bucket int, __keys binary, __values binary"
 
 
 def shard_count(spark: SparkSession) -> int:
-    """Two shards for each shuffle partition, the setting that users fit to their data."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """One shard for each shuffle partition, the setting that users fit to their data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def bucket_count(spark: SparkSession) -> int:

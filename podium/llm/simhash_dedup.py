@@ -149,7 +149,7 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("fingerprint", F.xxhash64("band", F.least(part, other), F.greatest(part, other)).alias("cell"))
-        .withColumn("shard", F.pmod("cell", F.lit(2 * shard_count(prints.sparkSession))))
+        .withColumn("shard", F.pmod("cell", F.lit(4 * shard_count(prints.sparkSession))))
     )
 
     def search(table: pa.Table) -> pa.Table:
