@@ -10,23 +10,79 @@ into windows of the lower tiers, which it fills completely.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from podium.llm.bpe import coders
+from tokenizers import Tokenizer
+
+from podium.llm.bpe import CACHE, Recent
 
 # Tokens that wait for a place at once.
 WAITING = 2_000_000
 
+# Texts whose words are encoded together.
+TOGETHER = 64
+
 # (document, start in it, length, window, offset in it, tier)
 Piece = tuple[int, int, int, int, int, int]
 
 
+class Words:
+    """Token ids by a tokenizer file whose words end at white space; words seen lately are looked up."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.lower = '"Lowercase"' in tokenizer_json
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.seen = Recent(CACHE)
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit numbers."""
+        out: list[bytes | None] = []
+        for text in texts:
+            # Lower case could turn other text into a special token, and those may touch words.
+            special = any(s in text or s in text.lower() for s in self.special) if "<" in text else False
+            out.append(self._ids([text])[0] if special else None)
+        split = [[] if done is not None else (t.encode().lower() if self.lower else t.encode()).split() for t, done in zip(texts, out)]
+        known: dict[bytes, bytes | None] = {}
+        for words in split:
+            for word in words:
+                if word not in known:
+                    known[word] = self.seen.new.get(word) or self.seen.get(word)
+        new = [w for w, ids in known.items() if ids is None]
+        for word, ids in zip(new, self._ids([w.decode() for w in new]) if new else []):
+            known[word] = ids
+            if len(word) <= 64:
+                self.seen.put(word, ids)
+        return [b"".join([known[w] for w in words]) if done is None else done for words, done in zip(split, out)]
+
+
+_WORDS: dict[int, Words] = {}
+
+
+def words_for(tokenizer_json: str) -> Words:
+    """The process's encoder for a tokenizer file's content."""
+    key = hash(tokenizer_json)
+    if key not in _WORDS:
+        _WORDS.clear()
+        _WORDS[key] = Words(tokenizer_json)
+    return _WORDS[key]
+
+
 class Packer:
     """Places documents' tokens in windows; pieces are (document, start, length)."""
 
@@ -102,15 +158,16 @@ def pack_documents(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = coders(content.value)
+        encoder = words_for(content.value)
         first = TaskContext.get().partitionId() << 40
         packer, close = Packer(longest), end_id.to_bytes(4, "little")
         held: dict[int, list] = {}  # document: [id, ids, tokens not placed yet]
         number = 0
         for part in parts:
             kind = part.column(0).type
-            for name, text in zip(part.column(0), part.column(1)):
-                ids = encoder.encode(text.as_py() or "") + close
+            texts = (encoder.encode([t.as_py() or "" for t in part.column(1).slice(at, TOGETHER)]) for at in range(0, len(part), TOGETHER))
+            for name, ids in zip(part.column(0), chain.from_iterable(texts)):
+                ids += close
                 held[number] = [name.as_py(), ids, len(ids) // 4]
                 placed = [*packer.add(number, len(ids) // 4)]
                 number += 1
