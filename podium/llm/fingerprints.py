@@ -75,7 +75,8 @@ def with_next(docs: DataFrame, id_col: str) -> DataFrame:
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
     rows = docs.withColumn("__order", number).withColumn("__double", F.col("__order").cast("double"))
     bounds = rows.stat.approxQuantile("__double", [i / parts for i in range(1, parts)], 0.25 / parts)
-    splits = [-float("inf"), *sorted({b for b in bounds if b > -(2.0**63)}), float("inf")]
+    # Zero is there for tables too small to have bounds.
+    splits = [-float("inf"), *sorted({0.0} | {b for b in bounds if b > -(2.0**63)}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="__double", outputCol="__range").transform(rows).drop("__double")
     heads = sorted((r[0], r[1]) for r in ranged.groupBy("__range").agg(F.max("__order")).collect())
     # The first document of each range is a guest of the range before it.
