@@ -12,7 +12,7 @@ from podium.schemas import TOKENS
 _JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
 _WS = r"[ \t\n\r]*+"
 # The whole value must be one JSON array whose elements are all strings.
-JSON_STRING_ARRAY = rf"^{_WS}\[{_WS}(?:{_JSON_STRING}(?:{_WS},{_WS}{_JSON_STRING})*+)?{_WS}\]{_WS}$"
+JSON_STRING_ARRAY = rf"^{_WS}\[{_WS}(?:{_JSON_STRING}(?:{_WS},{_WS}{_JSON_STRING})*+)?{_WS}\]{_WS}\z"
 
 
 def encode_message(tokens: Column) -> Column:

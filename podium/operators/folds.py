@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.joins import broadcast_if_small
+from podium.session import checkpoint_dir
 
 
 def ordered_fold_sum(
@@ -123,8 +123,9 @@ def floored_fold_sum(
     """
     if stats is None:
         stats = df.groupBy(*keys).agg(*fold_stats(value))
-    # one row per key, read by both branches: computed once
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    # one row per key, read by both branches: computed once, and for this query only
+    checkpoint_dir(df.sparkSession)
+    stats = stats.checkpoint()
     total = F.lit(float(seed)) + F.col("_fs")
     bound = F.lit(4 * _U) * (
         (F.col("_fn").cast("double") + F.lit(1.0)) * (F.lit(abs(float(seed))) + F.col("_fa")) + F.abs(total)

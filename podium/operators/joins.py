@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side broadcast after a row count: rows of a few ids and a number.
-BROADCAST_MAX_ROWS = 2_000_000
+from podium.session import checkpoint_dir
 
+# Bytes a row takes beside its strings: header, fixed-width fields, hash entry.
+ROW_BYTES = 64
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+def table_bytes(df: DataFrame) -> int:
+    """Measured size of a table of ids and numbers: its strings' bytes and a fixed part per row."""
+    strings = [F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    row = sum(strings, F.lit(ROW_BYTES)).cast("long")
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast when it is no larger than the session's broadcast threshold.
 
     Used for small derived tables whose size is not bounded by
     configuration (one row per file, the keys left open by a bound): the
-    size is counted, not estimated. The count caches the table, so the join
-    reads it instead of computing it again; ``df`` must be deterministic,
-    which also makes a lost cached block safe to recompute. Beyond the limit
-    the cache is dropped and the join is left to the planner (a shuffle join
-    with AQE skew handling).
+    size is measured, not estimated. The table is checkpointed, so the join
+    reads it instead of computing it again, a lost executor does not lose it,
+    and no later query over the same path can pick it up. Beyond the threshold
+    the join is left to the planner (a shuffle join with AQE skew handling).
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    kept = df.checkpoint()
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(kept) if table_bytes(kept) <= limit else kept

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +44,7 @@ from podium.rules import (
     RatingRule,
     Routes,
 )
+from podium.session import checkpoint_dir
 
 TOPIC_STREAM = ("topic", "partition")
 TOPIC_ORDER = ("partition", "offset")
@@ -452,10 +452,11 @@ def user_scores(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: Ra
     submissions folded in order.
     """
     rows = _user_rows(records, order, rule)
+    checkpoint_dir(records.sparkSession)
     stats = (
         rows.groupBy("user_id")
         .agg(*fold_stats(F.col("_d")), F.sum("_u").cast("long").alias("upvotes"), F.max(F.col("_s").cast("int")).alias("_has"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     ratings = floored_fold_sum(
         rows.where(F.col("_s")),

@@ -197,15 +197,15 @@ def top_coaches(totals: DataFrame, k: int = TOP_K, countries: Sequence[str] | No
 
 def concat_rankings(ranked: DataFrame, country_order: Sequence[str] = REPORT_COUNTRY_ORDER) -> DataFrame:
     """The per-country rankings as one list: countries in ``country_order``,
-    then by rank, numbered without gaps.
+    others after them by name, then by rank, numbered without gaps.
 
     The input holds at most k rows per listed country, so the single
     ordered window runs over a handful of rows.
     """
     order = F.array(*[F.lit(c) for c in country_order])
-    listed = ranked.where(F.col("country").isin(list(country_order)))
-    w = Window.orderBy(F.array_position(order, F.col("country")), F.col("rank"))
-    return listed.select(
+    place = F.array_position(order, F.col("country"))
+    w = Window.orderBy(place == 0, place, F.col("country"), F.col("rank"))
+    return ranked.select(
         F.row_number().over(w).cast("int").alias("position"), "country", "rank", "coach_id", "coach_name"
     )
 
@@ -217,7 +217,7 @@ def country_medal_table(scored: DataFrame) -> DataFrame:
     totals = (
         scored.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(*_medal_sums(), F.countDistinct("id").alias("athletes"))
+        .agg(*_medal_sums(), F.countDistinct(F.when(F.col("gold") + F.col("silver") + F.col("bronze") > 0, F.col("id"))).alias("athletes"))
     )
     order = [
         F.col("total_score").desc(),

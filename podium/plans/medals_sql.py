@@ -151,7 +151,7 @@ SELECT CAST(row_number() OVER (ORDER BY total_score DESC, gold DESC, silver DESC
 FROM (
     SELECT country, CAST(sum(points) AS BIGINT) AS total_score, CAST(sum(gold) AS BIGINT) AS gold,
            CAST(sum(silver) AS BIGINT) AS silver, CAST(sum(bronze) AS BIGINT) AS bronze,
-           count(DISTINCT id) AS athletes
+           count(DISTINCT CASE WHEN gold + silver + bronze > 0 THEN id END) AS athletes
     FROM p WHERE country IS NOT NULL GROUP BY country
 )
 """

@@ -33,17 +33,25 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     return spark
 
 
+def is_local(master: str) -> bool:
+    """Does everything run in one process?"""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session names none (a local run) is a fresh temporary
-    folder set, so that ``DataFrame.checkpoint`` works.
+    Only a local session that names none gets a fresh temporary folder, so
+    that ``DataFrame.checkpoint`` works; on a cluster executors would not
+    find each other's files there, so that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not is_local(spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     folder = configured or tempfile.mkdtemp(prefix="podium-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder

@@ -279,7 +279,9 @@ def read_state(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
     keys, values = STATE_TABLES[name]
     try:
         return read_upserted(spark, os.path.join(work_dir, "state", name), keys, values)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], STATE_SCHEMAS[name])
 
 
