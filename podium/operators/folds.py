@@ -84,6 +84,29 @@ def unordered_sum(
     return df.groupBy(*keys).agg((F.lit(float(seed)) + F.sum(value.cast("double"))).alias(name))
 
 
+def running_sum(
+    df: DataFrame, keys: Sequence[str], value: str, order: str, seed: float = 0.0, name: str = "total", span: int = 1 << 20
+) -> DataFrame:
+    """``df`` with the sum of each row's ``value`` and all earlier ones of its key, starting from ``seed``.
+
+    ``order`` is a column of unique integers. A key's rows are split into
+    spans of ``span`` order values: each span is summed on its own and starts
+    from the total of the spans before it. A task therefore gets at most
+    ``span`` rows of a key, however many the key has; results may differ from
+    one-at-a-time addition by rounding.
+    """
+    spans = df.withColumn("_span", F.floor(F.col(order) / span))
+    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        spans.groupBy(*keys, "_span")
+        .agg(F.sum(value).alias("_sum"))
+        .select(*keys, "_span", (F.lit(float(seed)) + F.coalesce(F.sum("_sum").over(earlier), F.lit(0.0))).alias("_start"))
+    )
+    so_far = Window.partitionBy(*keys, "_span").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = spans.withColumn("_within", F.sum(value).over(so_far)).join(starts, on=[*keys, "_span"])
+    return summed.select(*df.columns, (F.col("_start") + F.col("_within")).alias(name))
+
+
 # Unit round-off of a double (round to nearest).
 _U = 2.0**-53
 

@@ -29,7 +29,7 @@ from podium.functions.numbers import is_long, parse_long
 from podium.functions.scoring import difficulty_weight, rating_delta as delta_expr, speed_bonus, status_weight
 from podium.functions.scoring import submission_points as points_expr
 from podium.functions.strings import tokenize
-from podium.operators.folds import floored_fold_sum, fold_stats, ordered_fold_sum, unordered_sum
+from podium.operators.folds import floored_fold_sum, fold_stats, ordered_fold_sum, running_sum, unordered_sum
 from podium.operators.ranking import extremes, group_extremes, number_rows
 from podium.operators.streams import cut_at_first_marker, is_end_marker, route, route_topics, spread
 from podium.rules import (
@@ -135,6 +135,22 @@ def cut_log(log: DataFrame) -> DataFrame:
     )
 
 
+def published_records(messages: DataFrame, topic: str) -> DataFrame:
+    """What a consumer of ``topic`` sees of a published log: (seq, source_file, topic, tokens) up to each source file's
+    first end marker. The messages' key names the file and their offset is the line's seq."""
+    scoped = messages.where(F.col("topic") == F.lit(topic)).select(
+        F.col("offset").alias("seq"), F.decode("key", "UTF-8").alias("source_file"), "topic", "value"
+    )
+    kept = cut_at_first_marker(
+        decode_records(scoped),
+        is_end_marker(F.col("tokens")),
+        by=["source_file"],
+        order="seq",
+        prefilter=_marker_prefilter(F.col("value").cast("string")),
+    )
+    return kept.select("seq", "source_file", "topic", "tokens")
+
+
 def log_consumer_records(log: DataFrame, topic: str, routes: Routes = Routes()) -> DataFrame:
     """What a consumer of ``topic`` sees when the log is routed: the copies on
     that topic, cut per source file at its first end-marker line.
@@ -498,6 +514,55 @@ def user_activity(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule:
     )
 
 
+def rating_history(submissions: DataFrame, rule: RatingRule = RatingRule()) -> DataFrame:
+    """(seq, user_id, rating): each user's unfloored rating after every submission, in seq order."""
+    deltas = rating_delta(submissions, LOG_ORDER, rule)
+    return running_sum(deltas, ["user_id"], "delta", "seq", seed=rule.initial, name="rating").select("seq", "user_id", "rating")
+
+
+def resent_line_gains(records: DataFrame, rule: RatingRule = RatingRule()) -> DataFrame:
+    """Per user: how many valid lines repeat an earlier one, and the rating and upvotes these added.
+
+    Lines with the same tokens have the same user and gains, so each distinct
+    line is counted (partly before the shuffle) and all copies but one are
+    repeats; no copies are compared or gathered.
+    """
+    lines = _user_rows(records, ["tokens"], rule).groupBy("tokens", "user_id").agg(
+        (F.count(F.lit(1)) - 1).alias("_n"), F.max("_d").alias("_d"), F.max("_u").alias("_u")
+    )
+    return lines.where(F.col("_n") > 0).groupBy("user_id").agg(
+        F.sum("_n").alias("resent_lines"),
+        F.coalesce(F.sum(F.col("_n") * F.col("_d")), F.lit(0.0)).alias("rating_gain"),
+        F.coalesce(F.sum(F.col("_n") * F.col("_u")), F.lit(0)).cast("long").alias("upvote_gain"),
+    )
+
+
+def activity_by_day_and_user(records: DataFrame) -> DataFrame:
+    """Submissions and passes per (UTC day, user) of the users topic, users with solutions only included.
+
+    ``at`` is the records' time in microseconds since 1970, so the session's
+    time zone plays no part.
+    """
+    t, day = F.col("tokens"), F.lit(86_400_000_000)
+    solution = F.coalesce(_valid_solution(t), F.lit(False))
+    problem = F.coalesce(_valid_problem(t), F.lit(False))
+    submission = problem | F.coalesce(_valid_competition(t), F.lit(False))
+    rows = records.where(solution | submission).select(
+        F.date_from_unix_date(((F.col("at") - F.pmod("at", day)) / day).cast("int")).alias("day"),
+        F.when(solution | problem, token(t, 1)).otherwise(token(t, 2)).alias("user_id"),
+        submission.alias("_s"),
+        (submission & (F.when(problem, token(t, 6)).otherwise(token(t, 7)) == F.lit("Passed"))).alias("_p"),
+    )
+    return rows.groupBy("day", "user_id").agg(F.count_if("_s").alias("submissions"), F.count_if("_p").alias("passed"))
+
+
+def daily_activity(by_user: DataFrame) -> DataFrame:
+    """Active users, submissions and passes per day, from one row per day and user."""
+    return by_user.groupBy("day").agg(
+        F.count("user_id").alias("active_users"), F.sum("submissions").alias("submissions"), F.sum("passed").alias("passed")
+    )
+
+
 def user_report_from_scores(scored: DataFrame) -> DataFrame:
     """The user report from ``user_scores``: floored ratings and the best
     contributors (every user at the maximal upvote total)."""

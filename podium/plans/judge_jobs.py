@@ -9,7 +9,7 @@ with each source file as one stream in seq order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
@@ -19,7 +19,7 @@ from podium.rules import COMPETITIONS_TOPIC, PROBLEMS_TOPIC, USERS_TOPIC, Compet
 from podium.session import scratch_dir
 from podium.sources import tables
 from podium.sources.reports import read_report, write_report
-from podium.sources.topics import as_topic_records, write_topics
+from podium.sources.topics import as_topic_records, read_topic_table, write_missing
 
 COMPETITION_REPORT = StructType(
     [
@@ -241,14 +241,64 @@ def route_submission_log(
     copy to a topic folder (value = UTF-8 JSON array of the tokens, key = the
     source file, file order kept within each topic partition), and return
     the routed copies (seq, topic, tokens)."""
-    routed = j.routed_log(tables.submission_log(spark, tables_dir), routes)
     target = output or scratch_dir(spark, "topics")
-    write_topics(as_topic_records(j.topic_messages(routed), partitions), target)
-    return routed.select("seq", "topic", "tokens")
+    published = _publish(spark, tables_dir, routes, target, partitions)
+    return j.decode_records(published).select(F.col("offset").alias("seq"), "topic", "tokens")
+
+
+def _publish(spark: SparkSession, tables_dir: str, routes: Routes, target: str, partitions: int = 1) -> DataFrame:
+    """Publish the log to the topic folder ``target`` and return all messages there. A rerun adds only missing ones."""
+    routed = j.routed_log(tables.submission_log(spark, tables_dir), routes)
+    write_missing(as_topic_records(j.topic_messages(routed), partitions), target)
+    return read_topic_table(spark, target)
 
 
 def _log_records(spark: SparkSession, tables_dir: str, topic: str, routes: Routes) -> DataFrame:
-    return j.log_consumer_records(tables.submission_log(spark, tables_dir), topic, routes)
+    return j.published_records(_publish(spark, tables_dir, routes, scratch_dir(spark, "topics")), topic)
+
+
+def rating_history(spark: SparkSession, tables_dir: str, rule: RatingRule = RatingRule()) -> DataFrame:
+    """Each user's rating after every submission of the log."""
+    return j.rating_history(j.unified_submissions(j.cut_log(tables.submission_log(spark, tables_dir)), j.LOG_ORDER), rule)
+
+
+def resent_line_gains(spark: SparkSession, tables_dir: str, rule: RatingRule = RatingRule()) -> DataFrame:
+    """Rating and upvotes that users gained from lines which the log holds more than once."""
+    return j.resent_line_gains(j.cut_log(tables.submission_log(spark, tables_dir)), rule)
+
+
+def log_to_judge_reports(
+    spark: SparkSession, tables_dir: str, routes: Routes = Routes(), topics: str | None = None, output: str | None = None
+) -> DataFrame:
+    """The whole judge: publish the log once, run the three consumers on the topics, write their reports.
+
+    Messages go to the folder ``topics``, where a rerun adds only missing
+    ones, and the reports to ``problems``, ``competitions`` and ``users``
+    under ``output``. Returns their entries as (report, competition_id, item,
+    value).
+    """
+    messages = _publish(spark, tables_dir, routes, topics or scratch_dir(spark, "topics"))
+    target = output or scratch_dir(spark, "judge-reports")
+    none, keep = F.lit(None), j.LOG_ORDER
+
+    def entries(rows: DataFrame, report: Column, item: str, value: Column = none, competition: Column = none) -> DataFrame:
+        return rows.select(
+            report.alias("report"), competition.cast("string").alias("competition_id"), F.col(item).alias("item"), value.cast("long").alias("value")
+        )
+
+    stats = j.problem_stats_report(j.problem_events(j.published_records(messages, routes.problems), keep))
+    submissions = j.competition_events(j.published_records(messages, routes.competitions), keep)
+    board = j.floored_leaderboard(j.submission_points(submissions, keep), order=keep)
+    users = j.user_report_from_scores(j.user_scores(j.published_records(messages, routes.users), order=keep))
+    for name, report in (("problems", stats), ("competitions", board), ("users", users)):
+        write_report(report, f"{target}/{name}")
+    problems, competitions, users = (read_report(spark, f"{target}/{name}") for name in ("problems", "competitions", "users"))
+    return (
+        entries(problems, F.col("report"), "item")
+        .unionByName(entries(competitions, F.lit("competition_points"), "user_id", F.col("points"), F.col("competition_id")))
+        .unionByName(entries(users.where("best_contributor"), F.lit("best_contributor"), "user_id"))
+        .unionByName(entries(users.where("rating IS NOT NULL"), F.lit("user_elo_rating"), "user_id", F.col("rating")))
+    )
 
 
 def log_to_user_report(

@@ -393,3 +393,71 @@ SELECT competition_id, map_from_entries(list(struct_pack(k := user_id, v := poin
 FROM board GROUP BY competition_id
 """
 )
+
+# The entries of all three reports of a published log.
+LOG_TO_JUDGE_REPORTS = f"""
+SELECT report, NULL::VARCHAR AS competition_id, item, NULL::BIGINT AS value FROM ({LOG_TO_PROBLEM_STATS})
+UNION ALL SELECT 'competition_points', competition_id, user_id, points FROM ({LOG_TO_COMPETITION_LEADERBOARD})
+UNION ALL SELECT 'best_contributor', NULL, user_id, NULL FROM ({LOG_TO_USER_REPORT}) WHERE best_contributor
+UNION ALL SELECT 'user_elo_rating', NULL, user_id, rating FROM ({LOG_TO_USER_REPORT}) WHERE rating IS NOT NULL
+"""
+
+# Valid log lines with their user, rating delta and upvotes.
+_GAINS = f"""
+, g AS (
+    SELECT seq, tokens, CASE tokens[1] WHEN 'competition' THEN tokens[3] ELSE tokens[2] END AS user_id,
+           CASE tokens[1] WHEN 'problem' THEN tokens[7] WHEN 'competition' THEN tokens[8] END AS status,
+           CASE tokens[1] WHEN 'problem' THEN tokens[5] WHEN 'competition' THEN tokens[6] END AS difficulty,
+           TRY_CAST(CASE tokens[1] WHEN 'problem' THEN tokens[9] WHEN 'competition' THEN tokens[10] END AS BIGINT) AS runtime,
+           CASE tokens[1] WHEN 'solution' THEN TRY_CAST(tokens[5] AS BIGINT) END AS upvotes
+    FROM c
+    WHERE (tokens[1] = 'problem' AND len(tokens) >= 9 AND {_is_long('tokens[9]')} AND TRY_CAST(tokens[9] AS BIGINT) <> 0)
+       OR (tokens[1] = 'competition' AND len(tokens) >= 11 AND {_is_long('tokens[10]')} AND {_is_long('tokens[11]')}
+           AND TRY_CAST(tokens[10] AS BIGINT) <> 0)
+       OR (tokens[1] = 'solution' AND len(tokens) >= 5 AND {_is_long('tokens[5]')})
+), d AS (
+    SELECT *, CASE WHEN tokens[1] <> 'solution' THEN
+           32.0e0 * ((CASE status WHEN 'Passed' THEN 1.0e0 WHEN 'TLE' THEN 0.2e0 ELSE -0.3e0 END)
+                     * (CASE difficulty WHEN 'Easy' THEN 0.3e0 WHEN 'Medium' THEN 0.7e0 ELSE 1.0e0 END))
+           + 10000.0e0 / runtime::DOUBLE END AS delta
+    FROM g
+)
+"""
+
+# Sums of doubles in another order than the jobs add them: equal but for rounding.
+RATING_HISTORY = (
+    _LINES
+    + _GAINS
+    + """
+SELECT seq, user_id, 1200.0e0 + sum(delta) OVER (PARTITION BY user_id ORDER BY seq) AS rating
+FROM d WHERE delta IS NOT NULL
+"""
+)
+
+RESENT_LINE_GAINS = (
+    _LINES
+    + _GAINS
+    + """
+SELECT user_id, count(*) AS resent_lines, coalesce(sum(delta), 0.0e0) AS rating_gain,
+       CAST(coalesce(sum(upvotes), 0) AS BIGINT) AS upvote_gain
+FROM (SELECT *, row_number() OVER (PARTITION BY tokens ORDER BY seq) AS copy FROM d) WHERE copy > 1 GROUP BY user_id
+"""
+)
+
+DAILY_ACTIVITY = (
+    _CUT
+    + f"""
+SELECT DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER) AS day,
+       count(DISTINCT CASE tokens[1] WHEN 'competition' THEN tokens[3] ELSE tokens[2] END) AS active_users,
+       count_if(tokens[1] <> 'solution') AS submissions,
+       count_if((tokens[1] = 'problem' AND tokens[7] = 'Passed') OR (tokens[1] = 'competition' AND tokens[8] = 'Passed'))
+           AS passed
+FROM c
+WHERE topic = 'judge-users' AND (
+       (tokens[1] = 'problem' AND len(tokens) >= 9 AND {_is_long('tokens[9]')} AND TRY_CAST(tokens[9] AS BIGINT) <> 0)
+    OR (tokens[1] = 'competition' AND len(tokens) >= 11 AND {_is_long('tokens[10]')} AND {_is_long('tokens[11]')}
+        AND TRY_CAST(tokens[10] AS BIGINT) <> 0)
+    OR (tokens[1] = 'solution' AND len(tokens) >= 5 AND {_is_long('tokens[5]')}))
+GROUP BY 1
+"""
+)

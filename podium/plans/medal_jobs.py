@@ -4,9 +4,10 @@ rule parameters, whose defaults are the published scoring rules."""
 
 from __future__ import annotations
 
-from typing import Mapping, Sequence
+from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.functions.strings import uppercase_strings as _uppercase
 from podium.plans import medals as m
@@ -135,6 +136,63 @@ def country_medal_table(
     return m.country_medal_table(m.scored_country_pairs(*_inputs(spark, tables_dir), editions, points))
 
 
+def coach_medal_counts_by_edition(spark: SparkSession, tables_dir: str, editions: Sequence[int] = EDITIONS) -> DataFrame:
+    """Medals won under each coach in each edition."""
+    athletes, medals = _inputs(spark, tables_dir)
+    return m.coach_medal_counts_by_edition(m.coach_medals(athletes, medals, tables.coach_roster(spark, tables_dir), editions))
+
+
+def medal_award_outcomes(spark: SparkSession, tables_dir: str, editions: Sequence[int] = EDITIONS) -> DataFrame:
+    """Whether the medal reports count each award and, if not, why."""
+    athletes, medals = _inputs(spark, tables_dir)
+    return m.medal_award_outcomes(athletes, medals, tables.coach_roster(spark, tables_dir), editions)
+
+
+# The editions in which each athlete won a medal.
+MEDALLED_EDITIONS = """
+SELECT DISTINCT id, name, sport, year
+FROM medal_pairs
+WHERE gold + silver + bronze > 0
+"""
+
+
+def returning_medallists(medalled: DataFrame, least: int = 2) -> DataFrame:
+    """Athletes with medals in at least ``least`` editions, from (id, name, sport, year) rows without repeats."""
+    spans = medalled.groupBy("id", "name", "sport").agg(
+        F.count("year").alias("editions"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    return spans.where(F.col("editions") >= least)
+
+
+def sql_over_views(
+    spark: SparkSession,
+    tables_dir: str,
+    question: str = MEDALLED_EDITIONS,
+    then: Callable[[DataFrame], DataFrame] | None = returning_medallists,
+    editions: Sequence[int] = EDITIONS,
+) -> DataFrame:
+    """Answer a SQL ``question`` over medal views, and go on with its result in ``then`` (None: return it as it is).
+
+    The views are ``athletes`` and ``medals`` (upper-cased tables of the given
+    editions) and ``medal_pairs`` (their scored pairs); they stay registered
+    in the session. By default: which athletes won medals in more than one
+    edition.
+    """
+    athletes, medals = _inputs(spark, tables_dir)
+    m.normalized_athletes(athletes, editions).createOrReplaceTempView("athletes")
+    m.normalized_medals(medals, editions).createOrReplaceTempView("medals")
+    m.scored_country_pairs(athletes, medals, editions).createOrReplaceTempView("medal_pairs")
+    answer = spark.sql(question)
+    return then(answer) if then else answer
+
+
+def name_list_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The medal report as one row of two ordered name lists, written to ``output``."""
+    target = output or scratch_dir(spark, "medal-names")
+    write_report(m.name_lists(medal_report(spark, tables_dir)), target)
+    return read_report(spark, target)
+
+
 def medal_report(
     spark: SparkSession,
     tables_dir: str,

@@ -161,6 +161,44 @@ def coach_totals(scored_coaches: DataFrame) -> DataFrame:
     return scored_coaches.groupBy("country", "coach_id", "coach_name").agg(*_medal_sums())
 
 
+def coach_medal_counts_by_edition(scored_coaches: DataFrame) -> DataFrame:
+    """Medal counts per (coach_id, coach_name, year); an edition without a match has no row."""
+    counts = [F.sum(word.lower()).cast("long").alias(word.lower()) for word in MEDALS]
+    return scored_coaches.groupBy("coach_id", "coach_name", "year").agg(*counts)
+
+
+def medal_award_outcomes(
+    athletes: DataFrame, medals: DataFrame, coaches: DataFrame, editions: Sequence[int] = EDITIONS
+) -> DataFrame:
+    """Every medal award with the reason why the reports lose it, or ``counted``.
+
+    Entries and coaches are reduced to one row per key before the awards meet
+    them, so repeated rows there neither multiply awards nor load one task.
+    """
+    awards = uppercase_strings(medals).select("id", "sport", "event", "year", "medal")
+    roster = uppercase_strings(coaches).select(F.col("id").alias("coach_id"), "sport").distinct()
+    upper = uppercase_strings(athletes).select("id", "sport", "event", F.col("edition").alias("year"), "coach_id").distinct()
+    entries = (
+        upper.join(roster.withColumn("_listed", F.lit(True)), on=["coach_id", "sport"], how="left")
+        .groupBy("id", "sport", "event", "year")
+        .agg(F.coalesce(F.max("_listed"), F.lit(False)).alias("_coached"))
+    )
+    known = upper.select("id", F.lit(True).alias("_known")).distinct()
+    outcome = (
+        F.when(~F.coalesce(F.col("year").isin(list(editions)), F.lit(False)), "other_edition")
+        .when(F.col("_known").isNull(), "unknown_athlete")
+        .when(F.col("_coached").isNull(), "no_entry")
+        .when(~F.coalesce(F.col("medal").isin(list(MEDALS)), F.lit(False)), "no_medal")
+        .when(~F.col("_coached"), "athlete_only")
+        .otherwise("counted")
+    )
+    return (
+        awards.join(entries, on=["id", "sport", "event", "year"], how="left")
+        .join(known, on="id", how="left")
+        .select("id", "sport", "event", "year", "medal", outcome.alias("outcome"))
+    )
+
+
 def best_athlete_per_sport(totals: DataFrame) -> DataFrame:
     """The single best athlete group of each sport in medal order."""
     return top_k_per_group(totals, ["sport"], medal_order(), 1).select(
@@ -236,11 +274,11 @@ def name_lists(report: DataFrame) -> DataFrame:
     The report has one row per sport plus at most k per listed country, so
     gathering each section into one array stays small.
     """
-    def ordered(section: str) -> Column:
+    def ordered(section: str, name: str) -> Column:
         entries = F.collect_list(F.when(F.col("section") == section, F.struct("position", "name")))
-        return F.transform(F.array_sort(entries), lambda e: e["name"]).alias(section)
+        return F.transform(F.array_sort(entries), lambda e: e["name"]).alias(name)
 
-    return report.agg(ordered("athletes"), ordered("coaches"))
+    return report.agg(ordered("athletes", "best_athletes"), ordered("coaches", "top_coaches"))
 
 
 def medal_report(best: DataFrame, listed_coaches: DataFrame) -> DataFrame:

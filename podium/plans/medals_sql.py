@@ -156,3 +156,51 @@ FROM (
 )
 """
 )
+
+COACH_MEDAL_COUNTS_BY_EDITION = (
+    _PAIRS
+    + """
+SELECT coach_ref AS coach_id, coach_name, year, CAST(sum(gold) AS BIGINT) AS gold,
+       CAST(sum(silver) AS BIGINT) AS silver, CAST(sum(bronze) AS BIGINT) AS bronze
+FROM cp GROUP BY coach_ref, coach_name, year
+"""
+)
+
+# Athletes with medals in more than one edition.
+RETURNING_MEDALLISTS = (
+    _PAIRS
+    + """
+SELECT id, name, sport, count(DISTINCT year) AS editions, min(year) AS first_year, max(year) AS last_year
+FROM p WHERE medal IN ('GOLD', 'SILVER', 'BRONZE') GROUP BY id, name, sport HAVING count(DISTINCT year) > 1
+"""
+)
+
+NAME_LIST_REPORT = f"""
+SELECT coalesce(list(name ORDER BY position) FILTER (section = 'athletes'), []) AS best_athletes,
+       coalesce(list(name ORDER BY position) FILTER (section = 'coaches'), []) AS top_coaches
+FROM ({MEDAL_REPORT})
+"""
+
+MEDAL_AWARD_OUTCOMES = """
+WITH a AS (
+    SELECT upper(id) AS id, upper(sport) AS sport, upper(event) AS event, edition AS year, upper(coach_id) AS coach_id
+    FROM athlete_entries
+), w AS (
+    SELECT upper(id) AS id, upper(sport) AS sport, upper(event) AS event, year, upper(medal) AS medal FROM medal_awards
+), c AS (SELECT upper(id) AS id, upper(sport) AS sport FROM coach_roster)
+SELECT id, sport, event, year, medal,
+    CASE
+        WHEN year NOT IN (2012, 2016, 2020) THEN 'other_edition'
+        WHEN NOT EXISTS (SELECT 1 FROM a WHERE a.id = w.id) THEN 'unknown_athlete'
+        WHEN NOT EXISTS (
+            SELECT 1 FROM a WHERE a.id = w.id AND a.sport = w.sport AND a.event = w.event AND a.year = w.year
+        ) THEN 'no_entry'
+        WHEN coalesce(medal NOT IN ('GOLD', 'SILVER', 'BRONZE'), true) THEN 'no_medal'
+        WHEN NOT EXISTS (
+            SELECT 1 FROM a JOIN c ON c.id = a.coach_id AND c.sport = a.sport
+            WHERE a.id = w.id AND a.sport = w.sport AND a.event = w.event AND a.year = w.year
+        ) THEN 'athlete_only'
+        ELSE 'counted'
+    END AS outcome
+FROM w
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +89,17 @@ def write_topics(records: DataFrame, path: str, mode: str = "append") -> None:
     )
 
 
+def write_missing(records: DataFrame, path: str) -> None:
+    """Publish the records whose (topic, offset) the topic folder does not hold yet, so that a rerun doubles none."""
+    try:
+        there = read_topic_table(records.sparkSession, path).select("topic", "offset")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return write_topics(records, path)
+    write_topics(records.join(there, on=["topic", "offset"], how="left_anti"), path)
+
+
 def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
     """Publish ``topic, key, value`` rows to Kafka (connector required)."""
     (

@@ -45,7 +45,8 @@ from podium.operators.streams import is_end_marker
 from podium.plans import judge as j
 from podium.rules import COMPETITIONS_TOPIC, PROBLEMS_TOPIC, USERS_TOPIC, RatingRule
 
-GATED_SCHEMA = "topic string, key binary, partition int, offset bigint, value binary"
+# ``at``: the record's time in microseconds since 1970
+GATED_SCHEMA = "topic string, key binary, partition int, offset bigint, value binary, at bigint"
 
 # The per-group functions below run in Python workers; shipping them by value
 # means the workers need pandas and numpy but not this package.
@@ -86,6 +87,7 @@ def gate_stream(records: DataFrame, stream: Sequence[str] = ("topic", "partition
         "partition",
         "offset",
         "value",
+        F.unix_micros("timestamp").alias("at"),
         F.coalesce(is_end_marker(decode_message(F.col("value"))), F.lit(False)).alias("_marker"),
     )
     return marked.groupBy(*stream).applyInPandasWithState(
@@ -216,11 +218,17 @@ def user_ratings_stream(
     return ordered_fold_stream(deltas, ["user_id"], F.col("delta"), keep, seed=rule.initial)
 
 
+def daily_users_stream(gated: DataFrame, keep: Sequence[str] = j.TOPIC_ORDER) -> DataFrame:
+    """Submissions and passes per (UTC day, user); late records correct their own day."""
+    return j.activity_by_day_and_user(gated)
+
+
 STATE_TABLES = {
     "problem_stats": (["language", "category"], ["submissions", "passed"]),
     "contributor_upvotes": (["user_id"], ["upvotes"]),
     "competition_totals": (["competition_id", "user_id"], ["total"]),
     "user_ratings": (["user_id"], ["total"]),
+    "daily_users": (["day", "user_id"], ["submissions", "passed"]),
 }
 
 STATE_SCHEMAS = {
@@ -228,6 +236,7 @@ STATE_SCHEMAS = {
     "contributor_upvotes": "user_id string, upvotes bigint",
     "competition_totals": "competition_id string, user_id string, total double",
     "user_ratings": "user_id string, total double",
+    "daily_users": "day date, user_id string, submissions bigint, passed bigint",
 }
 
 CONSUMERS = {
@@ -235,6 +244,7 @@ CONSUMERS = {
     "contributor_upvotes": (USERS_TOPIC, contributor_upvotes_stream),
     "competition_totals": (COMPETITIONS_TOPIC, competition_totals_stream),
     "user_ratings": (USERS_TOPIC, user_ratings_stream),
+    "daily_users": (USERS_TOPIC, daily_users_stream),
 }
 
 

@@ -103,8 +103,8 @@ def test_report_name_lists_and_views(spark, smallest):
     report = medal_jobs.medal_report(spark, smallest)
     lists = m.name_lists(report).collect()[0]
     rows = sorted((r.section, r.position, r.name) for r in report.collect())
-    assert lists.athletes == [n for s, _, n in rows if s == "athletes"]
-    assert lists.coaches == [n for s, _, n in rows if s == "coaches"]
+    assert lists.best_athletes == [n for s, _, n in rows if s == "athletes"]
+    assert lists.top_coaches == [n for s, _, n in rows if s == "coaches"]
     register_views(spark, smallest, ("medal_awards",))
     years = {r.year for r in spark.sql("SELECT DISTINCT year FROM medal_awards WHERE year IN (2012, 2016)").collect()}
     assert years <= {2012, 2016}

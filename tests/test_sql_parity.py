@@ -28,6 +28,11 @@ CASES = [
     (medal_jobs.scored_medal_pairs, medals_sql.SCORED_MEDAL_PAIRS),
     (medal_jobs.coach_medals, medals_sql.COACH_MEDALS),
     (medal_jobs.country_medal_table, medals_sql.COUNTRY_MEDAL_TABLE),
+    (medal_jobs.coach_medal_counts_by_edition, medals_sql.COACH_MEDAL_COUNTS_BY_EDITION),
+    (medal_jobs.sql_over_views, medals_sql.RETURNING_MEDALLISTS),
+    (medal_jobs.name_list_report, medals_sql.NAME_LIST_REPORT),
+    (medal_jobs.medal_award_outcomes, medals_sql.MEDAL_AWARD_OUTCOMES),
+    (judge_jobs.log_to_judge_reports, judge_sql.LOG_TO_JUDGE_REPORTS),
     (judge_jobs.competition_summary, judge_sql.COMPETITION_SUMMARY),
     (judge_jobs.user_activity, judge_sql.USER_ACTIVITY),
     (judge_jobs.decode_messages, judge_sql.DECODE_MESSAGES),
