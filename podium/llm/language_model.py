@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.shards import MESSAGE, SHARD, Heard, answered, bucket_count, grouped, in_shards, messages, pack, unpack
 from podium.llm.text import ODD, mix, word_hashes
+from podium.session import checkpoint_dir
 
 END = np.uint64(0x5851F42D4C957F2D)
 # Gains travel as whole thousandths.
@@ -147,10 +148,13 @@ def score_texts(
     def later(step: int):
         return lambda key, table, heard: send(step, key, table, heard)
 
-    replies = answered(by_shard.applyInArrow(first, MESSAGE), _totals)
+    # Each step's answers are read by all later steps: written once, so that none is worked out again.
+    checkpoint_dir(docs.sparkSession)
+    replies = answered(by_shard.applyInArrow(first, MESSAGE), _totals).checkpoint()
     for step in (1, 2, 3):
         sent = by_shard.cogroup(replies.groupBy(SHARD)).applyInArrow(later(step), MESSAGE)
-        replies = replies.union(answered(sent, _totals).withColumn("__bucket", F.col("__bucket") + F.lit(step * buckets)))
+        answers = answered(sent, _totals).checkpoint()
+        replies = replies.union(answers.withColumn("__bucket", F.col("__bucket") + F.lit(step * buckets)))
 
     def score(_: tuple[pa.Scalar], table: pa.Table, heard: pa.Table) -> pa.Table:
         reader = _Reader(table, text_col, heard, buckets, least_share, weight)
