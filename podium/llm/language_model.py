@@ -148,12 +148,14 @@ def score_texts(
     def later(step: int):
         return lambda key, table, heard: send(step, key, table, heard)
 
-    # Each step's answers are read by all later steps: written once, so that none is worked out again.
+    # All later steps read the first two steps' answers: written, so that none works them out again. Each
+    # write also deals out the documents once more, which the last two steps' answers are not worth.
     checkpoint_dir(docs.sparkSession)
     replies = answered(by_shard.applyInArrow(first, MESSAGE), _totals).checkpoint()
     for step in (1, 2, 3):
         sent = by_shard.cogroup(replies.groupBy(SHARD)).applyInArrow(later(step), MESSAGE)
-        answers = answered(sent, _totals).checkpoint()
+        answers = answered(sent, _totals)
+        answers = answers.checkpoint() if step == 1 else answers
         replies = replies.union(answers.withColumn("__bucket", F.col("__bucket") + F.lit(step * buckets)))
 
     def score(_: tuple[pa.Scalar], table: pa.Table, heard: pa.Table) -> pa.Table:
