@@ -10,12 +10,14 @@ into windows of the lower tiers, which it fills completely.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
 from bisect import bisect_right, insort
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from string import punctuation
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,18 +25,33 @@ from pyspark.sql import DataFrame
 
 from tokenizers import Tokenizer
 
-from podium.llm.bpe import CACHE, Recent
+from podium.llm.bpe import CACHE, KEPT, byte_symbols
 
 # Tokens that wait for a place at once.
 WAITING = 2_000_000
 
-# Texts whose words are encoded together.
-TOGETHER = 64
+# Marks that may follow a word's letters; an apostrophe can begin an ending of its own.
+MARKS = punctuation.replace("'", "")
 
 # (document, start in it, length, window, offset in it, tier)
 Piece = tuple[int, int, int, int, int, int]
 
 
+class Seen(dict):
+    """Results by word, worked out when first asked for; starts anew when full."""
+
+    def __init__(self, find: Callable[[bytes], bytes], size: int) -> None:
+        self.find, self.size = find, size
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.find(word)
+        if len(word) <= KEPT:
+            if len(self) >= self.size:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Words:
     """Token ids by a tokenizer file whose words end at white space; words seen lately are looked up."""
 
@@ -43,32 +60,41 @@ class Words:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.symbols = self.tokenizer.model, byte_symbols()
         self.lower = '"Lowercase"' in tokenizer_json
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.seen = Recent(CACHE)
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
-        out: list[bytes | None] = []
-        for text in texts:
-            # Lower case could turn other text into a special token, and those may touch words.
-            special = any(s in text or s in text.lower() for s in self.special) if "<" in text else False
-            out.append(self._ids([text])[0] if special else None)
-        split = [[] if done is not None else (t.encode().lower() if self.lower else t.encode()).split() for t, done in zip(texts, out)]
-        known: dict[bytes, bytes | None] = {}
-        for words in split:
-            for word in words:
-                if word not in known:
-                    known[word] = self.seen.new.get(word) or self.seen.get(word)
-        new = [w for w, ids in known.items() if ids is None]
-        for word, ids in zip(new, self._ids([w.decode() for w in new]) if new else []):
-            known[word] = ids
-            if len(word) <= 64:
-                self.seen.put(word, ids)
-        return [b"".join([known[w] for w in words]) if done is None else done for words, done in zip(split, out)]
+        # Does the file's pattern part letters from the marks behind them, and nothing else in such words?
+        steps = (json.loads(tokenizer_json)["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        runs = steps[0].get("pattern", {}).get("Regex", "").split("|")
+        self.parts = self.lower and {r"[\p{L}]+", r"[^\s\p{L}\p{N}]+"} <= {r for r in runs if r[0] != "'"} <= {r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"}
+        self.seen = Seen(self.word, 2 * CACHE)
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def word(self, word: bytes) -> bytes:
+        """A word's ids. Letters with marks behind them need no normalizing or matching, which cost more than the merges."""
+        text = word.decode()
+        letters = text.rstrip(MARKS)
+        if not (self.parts and letters.isalpha() and (letters.isascii() or is_plain(letters))):
+            return self.whole(text)
+        found = self.model.tokenize(letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.symbols))
+        if len(letters) < len(text):
+            found += self.model.tokenize(text[len(letters) :])
+        return array("I", [t.id for t in found]).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian 32-bit numbers."""
+        # Lower case could turn other text into a special token, and those may touch words.
+        if "<" in text and any(s in text or s in text.lower() for s in self.special):
+            return self.whole(text)
+        words = text.encode().lower() if self.lower else text.encode()
+        return b"".join(map(self.seen.__getitem__, words.split()))
+
+
+def is_plain(letters: str) -> bool:
+    """Latin, Greek or Cyrillic letters, on which all Unicode versions agree, that normalizing and lower case leave as they are."""
+    return max(letters) < "\u0530" and letters == letters.lower() and is_normalized("NFC", letters)
 
 
 _WORDS: dict[int, Words] = {}
@@ -165,9 +191,8 @@ def pack_documents(
         number = 0
         for part in parts:
             kind = part.column(0).type
-            texts = (encoder.encode([t.as_py() or "" for t in part.column(1).slice(at, TOGETHER)]) for at in range(0, len(part), TOGETHER))
-            for name, ids in zip(part.column(0), chain.from_iterable(texts)):
-                ids += close
+            for name, text in zip(part.column(0), part.column(1)):
+                ids = encoder.encode(text.as_py() or "") + close
                 held[number] = [name.as_py(), ids, len(ids) // 4]
                 placed = [*packer.add(number, len(ids) // 4)]
                 number += 1

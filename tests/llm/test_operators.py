@@ -19,7 +19,7 @@ from podium.llm.language_id import fit_languages, identify_languages
 from podium.llm.language_model import score_texts
 from podium.llm.license_scan import scan_licences
 from podium.llm.line_dedup import remove_repeated_lines
-from podium.llm.packing import pack_documents
+from podium.llm.packing import Words, pack_documents
 from podium.llm.queries import tokenizer_file
 from podium.llm.simhash_dedup import fingerprint, near_duplicates
 from podium.llm.substring_dedup import remove_repeated_passages
@@ -117,6 +117,16 @@ def test_encoding_equals_the_library():
     assert Decoder(content).decode(memoryview(own.encode("größe 漢字")).cast("I")) == "größe 漢字 "
 
 
+def test_words_get_the_ids_of_whole_texts():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        words = Words(file.read())
+    marks = " ".join(f"a{chr(c)}b, {chr(c)}." for c in range(33, 0x600))
+    # Made up: letters, marks and white space that normalizing, lower case or the pattern treat in their own ways.
+    odd = ["", " \n", "don't. it's! x's, ''s 12,5 a1. b_ (c) **", "\u01c5 Stra\u00dfe, \u03a3\u0391\u03a3. e\u0301tude \ufb01n.", "x\u00a0y q\x85r", "<|endoftext|>z"]
+    for text in [marks, *odd, *odd]:
+        assert words.encode(text) == words.whole(text)
+
+
 def test_packing_places_every_token_once(docs):
     library = Tokenizer.from_file(tokenizer_file())
     ids = {i: [*library.encode(t or "", add_special_tokens=False).ids, 1] for i, t in rows(docs)}
