@@ -23,7 +23,6 @@ def cut_at_first_marker(
     by: Sequence[str],
     order: str,
     prefilter: Column | None = None,
-    bounded_streams: bool = False,
 ) -> DataFrame:
     """Keep only rows before the first marker row of their stream.
 
@@ -34,15 +33,13 @@ def cut_at_first_marker(
     untouched.
 
     ``prefilter`` is a cheap necessary condition for a marker, evaluated
-    before ``is_marker`` so only candidate rows are fully decoded.
-    ``bounded_streams`` says the number of streams is fixed by configuration
-    (topic partitions), so the marker table is broadcast as it is. Otherwise
-    (one row per log file) the marker table is materialized and counted
-    first, and broadcast only when it is small enough (``broadcast_if_small``).
+    before ``is_marker`` so only candidate rows are fully decoded. The marker
+    table (one row per stream) is written once, so a query that reads the kept
+    rows several times searches for markers once; it is broadcast only when
+    it is small enough (``broadcast_if_small``).
     """
     candidates = df.where(prefilter & is_marker) if prefilter is not None else df.where(is_marker)
-    markers = candidates.groupBy(*by).agg(F.min(order).alias("_cut"))
-    markers = F.broadcast(markers) if bounded_streams else broadcast_if_small(markers)
+    markers = broadcast_if_small(candidates.groupBy(*by).agg(F.min(order).alias("_cut")))
     kept = df.join(markers, on=list(by), how="left").where(
         F.col("_cut").isNull() | (F.col(order) < F.col("_cut"))
     )
@@ -67,18 +64,3 @@ def route_topics(tokens: Column, routes: Routes = Routes()) -> Column:
 def route(df: DataFrame, tokens: str = "tokens", routes: Routes = Routes()) -> DataFrame:
     """One row per routed copy: every input row once per topic it goes to."""
     return df.withColumn("topic", F.explode(route_topics(F.col(tokens), routes)))
-
-
-def spread(df: DataFrame, by: Sequence[str] = (), min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input over the cluster's cores when it arrives in fewer
-    partitions than that (a few large row groups), so per-record parsing runs
-    in parallel. ``by`` names unique columns to hash on (no local sort, unlike
-    round-robin). Inputs already split wider - every large table - and
-    streams pass through unchanged, with no shuffle added.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *by) if by else df.repartition(target)

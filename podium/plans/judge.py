@@ -31,7 +31,7 @@ from podium.functions.scoring import submission_points as points_expr
 from podium.functions.strings import tokenize
 from podium.operators.folds import floored_fold_sum, fold_stats, ordered_fold_sum, running_sum, unordered_sum
 from podium.operators.ranking import extremes, group_extremes, number_rows
-from podium.operators.streams import cut_at_first_marker, is_end_marker, route, route_topics, spread
+from podium.operators.streams import cut_at_first_marker, is_end_marker, route, route_topics
 from podium.rules import (
     COMPETITION,
     COMPETITION_FIELDS,
@@ -81,8 +81,7 @@ def _marker_prefilter(text: Column) -> Column:
 def until_eof(records: DataFrame) -> DataFrame:
     """Topic records before the first end marker of their (topic, partition).
 
-    Expects ``tokens``; the marker table has one row per topic partition and
-    is broadcast.
+    Expects ``tokens``; the marker table has one row per topic partition.
     """
     return cut_at_first_marker(
         records,
@@ -90,7 +89,6 @@ def until_eof(records: DataFrame) -> DataFrame:
         by=TOPIC_STREAM,
         order="offset",
         prefilter=_marker_prefilter(F.col("value").cast("string")),
-        bounded_streams=True,
     )
 
 
@@ -98,12 +96,12 @@ def consumer_records(records: DataFrame, topic: str) -> DataFrame:
     """What a consumer of ``topic`` sees: its decoded records up to the end
     marker of each partition. The topic filter reaches the Parquet scan."""
     scoped = records.where(F.col("topic") == F.lit(topic)).select("topic", "partition", "offset", "value")
-    return until_eof(decode_records(spread(scoped, by=["partition", "offset"])))
+    return until_eof(decode_records(scoped))
 
 
 def tokenized_log(log: DataFrame) -> DataFrame:
     """Log lines with ``tokens`` (stripped, split on single spaces)."""
-    return decode_once(spread(log, by=["seq"]), tokenize(F.col("line")))
+    return decode_once(log, tokenize(F.col("line")))
 
 
 def routed_log(log: DataFrame, routes: Routes = Routes()) -> DataFrame:
@@ -370,14 +368,17 @@ def competition_summary(competitions: DataFrame, leaderboard: DataFrame) -> Data
     """Per competition: participants, submissions, passed submissions, the
     top floored points and how many participants share them."""
     activity = competitions.groupBy("competition_id").agg(
-        F.countDistinct("user_id").alias("participants"),
         F.count(F.lit(1)).alias("submissions"),
         F.count_if(F.col("status") == F.lit("Passed")).alias("passed"),
     )
-    top = competition_winners(leaderboard).groupBy("competition_id").agg(
-        F.max("points").alias("top_points"), F.count(F.lit(1)).alias("winners")
+    # The leaderboard has one row per participant.
+    standing = leaderboard.groupBy("competition_id", "points").agg(F.count(F.lit(1)).alias("_n"))
+    top = standing.groupBy("competition_id").agg(
+        F.sum("_n").alias("participants"), F.max("points").alias("top_points"), F.max_by("_n", "points").alias("winners")
+    )
+    return activity.join(top, on="competition_id", how="inner").select(
+        "competition_id", "participants", "submissions", "passed", "top_points", "winners"
     )
-    return activity.join(top, on="competition_id", how="inner")
 
 
 def competition_points_report(leaderboard: DataFrame) -> DataFrame:
@@ -439,9 +440,9 @@ def key_ordered_results(ratings: DataFrame) -> DataFrame:
 
 
 def _user_rows(records: DataFrame, order: Sequence[str], rule: RatingRule) -> DataFrame:
-    """Valid records of the users topic as (order, user_id, _d, _u, _s): the
-    rating delta of a submission, the upvotes of a solution, and whether the
-    row is a submission."""
+    """Valid records of the users topic as (order, user_id, _d, _u, _s, _k): the
+    rating delta of a submission, the upvotes of a solution, whether the row
+    is a submission, and its kind."""
     t = F.col("tokens")
     solution = F.coalesce(_valid_solution(t), F.lit(False))
     problem = F.coalesce(_valid_problem(t), F.lit(False))
@@ -456,22 +457,36 @@ def _user_rows(records: DataFrame, order: Sequence[str], rule: RatingRule) -> Da
         F.when(submission, delta_expr(status, difficulty, runtime, rule)).alias("_d"),
         F.when(solution, parse_long(token(t, 4))).alias("_u"),
         submission.alias("_s"),
+        token(t, 0).alias("_k"),
     )
 
 
 def user_scores(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: RatingRule = RatingRule()) -> DataFrame:
     """Per user of the users topic: the floored rating (null without a valid
-    submission) and the upvote total (null without a valid solution).
+    submission) and the upvote total (null without a valid solution)."""
+    return user_activity(records, order, rule).select("user_id", "rating", "upvotes")
+
 
-    One partial aggregate per user gives the upvotes and the bounds of the
-    rating sum; only users whose floored rating it cannot settle have their
+def user_activity(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: RatingRule = RatingRule()) -> DataFrame:
+    """Per user of the users topic: valid problem submissions, competition
+    submissions and solutions, the upvote total and the floored rating
+    (null when the user has no solution or no submission).
+
+    One partial aggregate per user gives the counts, the upvotes and the bounds
+    of the rating sum; only users whose floored rating it cannot settle have their
     submissions folded in order.
     """
     rows = _user_rows(records, order, rule)
     checkpoint_dir(records.sparkSession)
     stats = (
         rows.groupBy("user_id")
-        .agg(*fold_stats(F.col("_d")), F.sum("_u").cast("long").alias("upvotes"), F.max(F.col("_s").cast("int")).alias("_has"))
+        .agg(
+            *fold_stats(F.col("_d")),
+            F.sum("_u").cast("long").alias("upvotes"),
+            F.count_if(F.col("_k") == F.lit(PROBLEM)).alias("problems"),
+            F.count_if(F.col("_k") == F.lit(COMPETITION)).alias("competitions"),
+            F.count_if(F.col("_k") == F.lit(SOLUTION)).alias("solutions"),
+        )
         .checkpoint()
     )
     ratings = floored_fold_sum(
@@ -481,35 +496,9 @@ def user_scores(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: Ra
         order,
         seed=rule.initial,
         name="rating",
-        stats=stats.where(F.col("_has") == 1),
-    )
-    return stats.select("user_id", "upvotes").join(ratings, on="user_id", how="left").select(
-        "user_id", "rating", "upvotes"
-    )
-
-
-def user_activity(records: DataFrame, order: Sequence[str] = TOPIC_ORDER, rule: RatingRule = RatingRule()) -> DataFrame:
-    """Per user of the users topic: valid problem submissions, competition
-    submissions and solutions, the upvote total and the floored rating
-    (null when the user has no solution or no submission)."""
-    t = F.col("tokens")
-    kind = token(t, 0)
-    counts = (
-        records.where(
-            F.coalesce(_valid_problem(t) | _valid_competition(t) | _valid_solution(t), F.lit(False))
-        )
-        .select(
-            F.when(kind == F.lit(COMPETITION), token(t, 2)).otherwise(token(t, 1)).alias("user_id"),
-            kind.alias("_k"),
-        )
-        .groupBy("user_id")
-        .agg(
-            F.count_if(F.col("_k") == F.lit(PROBLEM)).alias("problems"),
-            F.count_if(F.col("_k") == F.lit(COMPETITION)).alias("competitions"),
-            F.count_if(F.col("_k") == F.lit(SOLUTION)).alias("solutions"),
-        )
+        stats=stats.where(F.col("problems") + F.col("competitions") > 0),
     )
-    return counts.join(user_scores(records, order, rule), on="user_id", how="inner").select(
+    return stats.join(ratings, on="user_id", how="left").select(
         "user_id", "problems", "competitions", "solutions", "upvotes", "rating"
     )
 

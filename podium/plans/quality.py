@@ -103,7 +103,6 @@ def quarantine_reasons(records: DataFrame, expected: Mapping[str, Sequence[str]]
         by=TOPIC_STREAM,
         order="offset",
         prefilter=_marker_prefilter(F.col("value").cast("string")),
-        bounded_streams=True,
     )
     kind = token(F.col("tokens"), 0)
     expected_here = None

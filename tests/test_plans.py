@@ -44,6 +44,12 @@ def test_filters_reach_the_scan_and_top_k_limits_early(spark, smallest):
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in languages
 
 
+@pytest.mark.parametrize("job", [judge_jobs.user_elo_rating, judge_jobs.competition_leaderboard, judge_jobs.user_activity])
+def test_markers_and_totals_are_not_searched_again(spark, smallest, job):
+    # What is left to read: the records of users whose values must be added in order.
+    assert plan_text(job(spark, smallest)).count("Location: ") == 1
+
+
 def test_results_do_not_depend_on_input_layout(spark, smallest):
     records = tables.topic_records(spark, smallest)
     shuffled = records.repartition(11).orderBy(F.rand(seed=3))

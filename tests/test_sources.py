@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-
+from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.sources.files import read_edition_files, read_log_files, read_medal_file, write_csv
@@ -25,6 +25,19 @@ def test_medal_csv_round_trip_keeps_every_value(spark, workdir):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_medal_files_without_line_breaks_are_read_in_splits(spark, workdir):
+    rows = [(f"a_{i}", "swim", 'relay, "mixed"', 2012, "USA", "gold") for i in range(3000)]
+    path = os.path.join(workdir, "medals.csv")
+    write_csv(spark.createDataFrame(rows, schemas.MEDAL_AWARDS).coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        back = read_medal_file(spark, path, multi_line=False)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_editions_come_from_the_files(spark, workdir):
     entries = [
         ("a_1", "Ann", None, 1.7, 60, "swim", "usa ", 1, 2, 9.5, "relay", "c_1"),
