@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from podium.llm import line_dedup
 from podium.llm.bpe import Decoder, Encoder
 from podium.llm.components import connected_components
 from podium.llm.fingerprints import Fingerprint, compare_with_edits
@@ -147,6 +148,13 @@ def test_lines_keep_the_first_of_similar_ones(docs):
     assert found[54].text == sentence(90) and found[57].text == "\n" + sentence(91)
 
 
+def test_every_pair_of_a_large_band_meets_once(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 3)
+    members = spark.createDataFrame([(7, i * 31, 0, i // 2) for i in range(20)], "band long, id long, sketch long, component long")
+    expected = [(31 * a, 31 * b) for b in range(20) for a in range(b) if a // 2 != b // 2]
+    assert sorted(map(tuple, line_dedup.across(members).collect())) == sorted(expected)
+
+
 def test_scores_prefer_known_contexts(spark):
     table = spark.createDataFrame([(i, "a b c d a b c d") for i in range(200)] + [(200, "a b c d"), (201, "d c b a"), (202, None)], "doc_id long, text string")
     found = {r.doc_id: r for r in score_texts(table, F.col("doc_id") < 200).collect()}
