@@ -148,6 +148,29 @@ def test_lines_keep_the_first_of_similar_ones(docs):
     assert found[54].text == sentence(90) and found[57].text == "\n" + sentence(91)
 
 
+def test_lines_with_one_change_in_the_middle_are_similar(spark):
+    lines = [sentence(200 + n, 30)[:n] for n in range(40, 101, 4)]
+    texts = [(i, line) for i, line in enumerate(lines)] + [(100 + i, line[: len(line) // 2] + "#" + line[len(line) // 2 + 1 :]) for i, line in enumerate(lines)]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {i: "" if i >= 100 else line for i, line in texts}
+
+
+def test_similar_lines_are_found_among_many_that_share_a_template(spark):
+    """Lines of one template, most of them not similar to each other, against a comparison of all pairs."""
+    draw = random.Random(3)
+    lines = [sentence(300, 12) + " " + sentence(301 + i, 7) for i in range(150)]
+    lines += [line[:-9] + "#" + line[-8:] for line in draw.sample(lines, 50)]
+    sets = [{line[at : at + 4] for at in range(len(line) - 3)} for line in lines]
+    group = [*range(len(lines))]
+    for b in range(len(lines)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = remove_repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).where("n_removed = 0").collect()
+    assert len(set(group)) > 100 and {r.doc_id for r in found} == set(group)
+
+
 def test_every_pair_of_a_large_band_meets_once(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 3)
     members = spark.createDataFrame([(7, i * 31, 0, i // 2) for i in range(20)], "band long, id long, sketch long, component long")
