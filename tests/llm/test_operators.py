@@ -178,6 +178,13 @@ def test_every_pair_of_a_large_band_meets_once(spark, monkeypatch):
     assert sorted(map(tuple, line_dedup.across(members).collect())) == sorted(expected)
 
 
+def test_bands_find_short_lines_that_differ_by_one_shingle(spark):
+    lines = [sentence(500 + i, 8)[:8] for i in range(400)]
+    table = spark.createDataFrame([(2 * i + k, line[: 8 - k]) for i, line in enumerate(lines) for k in (0, 1)], "id long, line string")
+    bands = {r.id: set(r.bands) for r in line_dedup.signatures(table).collect()}
+    assert sum(bands[2 * i].isdisjoint(bands[2 * i + 1]) for i in range(400)) <= 4
+
+
 def test_scores_prefer_known_contexts(spark):
     table = spark.createDataFrame([(i, "a b c d a b c d") for i in range(200)] + [(200, "a b c d"), (201, "d c b a"), (202, None)], "doc_id long, text string")
     found = {r.doc_id: r for r in score_texts(table, F.col("doc_id") < 200).collect()}
