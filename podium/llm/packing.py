@@ -1,11 +1,11 @@
 """Pack token sequences into training windows of several lengths.
 
-Windows have tiers of lengths: the longest, and its halves down to one token.
+Windows have tiers of lengths: the longest, and its halves down to a shortest.
 A document fills as many of the longest windows as it can; what is left of it
-goes to the tier of its length. Windows are opened by the longest pieces, and
-their gaps are filled from the shorter tiers, the longest fitting piece first;
-a last piece is cut to close a gap. Only what a task has left at its end goes
-into windows of the lower tiers, which it fills completely.
+waits in the tier of the shortest window that holds it. Each tier's own pieces
+open its windows, and their gaps are filled from the shorter tiers, the longest
+fitting piece first; a last piece is cut to close a gap. Only what a task has
+left at its end, less than one longest window, goes into windows of any length.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ WAITING = 2_000_000
 # Marks that may follow a word's letters; an apostrophe can begin an ending of its own.
 MARKS = punctuation.replace("'", "")
 
-# (document, start in it, length, window, offset in it, tier)
-Piece = tuple[int, int, int, int, int, int]
+# (document, start in it, length, window, offset in it, tier, step group)
+Piece = tuple[int, int, int, int, int, int, int]
 
 
 class Seen(dict):
@@ -110,41 +110,80 @@ def words_for(tokenizer_json: str) -> Words:
 
 
 class Packer:
-    """Places documents' tokens in windows; pieces are (document, start, length)."""
-
-    def __init__(self, longest: int) -> None:
-        self.longest, self.windows = longest, 0
-        self.waiting: list[tuple[int, int, int]] = []  # (length, document, start), ascending
-        self.tokens = 0
+    """Places documents' tokens in windows of several tiers; waiting pieces are (length, document, start)."""
+
+    def __init__(self, longest: int, shortest: int, step_tokens: int) -> None:
+        self.longest, self.shortest, self.step_tokens = longest, min(shortest, longest), step_tokens
+        self.windows = self.groups = self.tokens = 0
+        # By tier, ascending: the pieces by length, and their tokens.
+        self.waiting: dict[int, list[tuple[int, int, int]]] = {}
+        tier = self.shortest
+        while tier <= longest:
+            self.waiting[tier] = []
+            tier *= 2
+        self.load = dict.fromkeys(self.waiting, 0)
+        self.open: dict[int, tuple[int, int]] = {}  # tier: (step group, windows that it still takes)
+
+    def tier_of(self, length: int) -> int:
+        return max(self.shortest, 1 << (length - 1).bit_length())
+
+    def put(self, length: int, document: int, start: int) -> None:
+        tier = self.tier_of(length)
+        insort(self.waiting[tier], (length, document, start))
+        self.load[tier] += length
+        self.tokens += length
+
+    def take(self, gap: int, tier: int) -> tuple[int, int, int]:
+        """The longest waiting piece of at most ``gap`` tokens from this tier or a shorter one; if none fits, the shortest of all."""
+        for own in reversed(self.waiting):
+            if own <= tier and (fits := bisect_right(self.waiting[own], (gap, float("inf"), 0))):
+                break
+        else:
+            own, fits = next(t for t, pieces in self.waiting.items() if pieces), 1
+        piece = self.waiting[own].pop(fits - 1)
+        self.load[own] -= piece[0]
+        self.tokens -= piece[0]
+        return piece
+
+    def group(self, tier: int) -> int:
+        """The step group of the tier's next window. Groups are numbered as they are opened, so tiers take turns by their tokens."""
+        number, left = self.open.get(tier, (0, 0))
+        if not left:
+            number, left = self.groups, max(1, self.step_tokens // tier)
+            self.groups += 1
+        self.open[tier] = number, left - 1
+        return number
 
     def add(self, document: int, length: int) -> Iterator[Piece]:
         full = length - length % self.longest
         for start in range(0, full, self.longest):
-            yield document, start, self.longest, self.windows, 0, self.longest
+            yield document, start, self.longest, self.windows, 0, self.longest, self.group(self.longest)
             self.windows += 1
         if length > full:
-            insort(self.waiting, (length - full, document, full))
-            self.tokens += length - full
+            self.put(length - full, document, full)
 
     def fill(self, tier: int) -> Iterator[Piece]:
         """One complete window of ``tier`` tokens; at least as many must be waiting."""
-        offset = 0
+        offset, group = 0, self.group(tier)
         while offset < tier:
             gap = tier - offset
-            fits = bisect_right(self.waiting, (gap, float("inf"), 0))
-            length, document, start = self.waiting.pop(fits - 1 if fits else 0)
+            length, document, start = self.take(gap, self.tier_of(tier))
             if length > gap:
-                insort(self.waiting, (length - gap, document, start + gap))
+                self.put(length - gap, document, start + gap)
                 length = gap
-            yield document, start, length, self.windows, offset, tier
+            yield document, start, length, self.windows, offset, tier, group
             offset += length
-        self.tokens -= tier
         self.windows += 1
 
     def drain(self, down_to: int) -> Iterator[Piece]:
-        """Complete windows of the longest tier while more than ``down_to`` tokens wait."""
+        """Complete windows while more than ``down_to`` tokens wait, each of the tier with most tokens that can fill one."""
         while self.tokens >= max(down_to, self.longest):
-            yield from self.fill(self.longest)
+            below, ready = 0, []
+            for tier, load in self.load.items():
+                below += load
+                if load and below >= tier:
+                    ready.append((load, tier))
+            yield from self.fill(max(ready)[1])
 
     def finish(self) -> Iterator[Piece]:
         yield from self.drain(0)
@@ -159,6 +198,7 @@ def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
     longest: int = 2048,
+    shortest: int = 256,
     end_id: int = 1,
     step_tokens: int = 1 << 19,
     id_col: str = "doc_id",
@@ -169,15 +209,16 @@ def pack_documents(
     Columns: the id, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``,
     ``sequence_id``, ``offset``, ``tier`` (the window's length, a power of
     two) and ``step_group``. ``end_id`` closes each document, so a null or
-    empty text is one token long. All windows are full. Step groups hold
-    windows of one tier and ``step_tokens`` tokens, but for the last of a task,
-    so that every training step costs the same.
+    empty text is one token long. All windows are full; only a task's last ones
+    are shorter than ``shortest``. Step groups hold windows of one tier and
+    ``step_tokens`` tokens, but for each tier's last of a task, so that every
+    training step costs the same.
 
     Each task packs what it reads and moves nothing; window numbers start with
     the task's partition number.
     """
-    if longest & (longest - 1) or longest < 1:
-        raise ValueError("the longest window must be a power of two")
+    if any(size & (size - 1) or size < 1 for size in (longest, shortest)):
+        raise ValueError("the longest and the shortest window must be powers of two")
     with open(tokenizer_path, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step_group"]
@@ -186,7 +227,7 @@ def pack_documents(
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = words_for(content.value)
         first = TaskContext.get().partitionId() << 40
-        packer, close = Packer(longest), end_id.to_bytes(4, "little")
+        packer, close = Packer(longest, shortest, step_tokens), end_id.to_bytes(4, "little")
         held: dict[int, list] = {}  # document: [id, ids, tokens not placed yet]
         number = 0
         for part in parts:
@@ -199,21 +240,20 @@ def pack_documents(
                 if packer.tokens > WAITING:
                     placed += packer.drain(WAITING // 2)
                 if placed:
-                    yield _rows(placed, held, first, step_tokens, kind, names)
+                    yield _rows(placed, held, first, kind, names)
         if held:
-            yield _rows([*packer.finish()], held, first, step_tokens, kind, names)
+            yield _rows([*packer.finish()], held, first, kind, names)
 
     schema = f"id {id_type}, " + ", ".join(f"{n} long" for n in names[1:])
     return docs.select(id_col, text_col).mapInArrow(pack, schema).withColumnRenamed("id", id_col)
 
 
-def _rows(placed: list[Piece], held: dict[int, list], first: int, step_tokens: int, kind: pa.DataType, names: list[str]) -> pa.RecordBatch:
+def _rows(placed: list[Piece], held: dict[int, list], first: int, kind: pa.DataType, names: list[str]) -> pa.RecordBatch:
     rows = []
-    for document, start, length, window, offset, tier in placed:
+    for document, start, length, window, offset, tier, group in placed:
         name, ids, _ = held[document]
         crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
-        group = first + window // max(1, step_tokens // tier) * 64 + tier.bit_length()
-        rows.append((name, start, length, crc, len(ids) // 4, first + window, offset, tier, group))
+        rows.append((name, start, length, crc, len(ids) // 4, first + window, offset, tier, first + group))
         held[document][2] -= length
         if not held[document][2]:
             del held[document]

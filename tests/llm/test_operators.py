@@ -20,7 +20,7 @@ from podium.llm.language_id import fit_languages, identify_languages
 from podium.llm.language_model import score_texts
 from podium.llm.license_scan import scan_licences
 from podium.llm.line_dedup import remove_repeated_lines
-from podium.llm.packing import Words, pack_documents
+from podium.llm.packing import Packer, Words, pack_documents
 from podium.llm.queries import tokenizer_file
 from podium.llm.simhash_dedup import fingerprint, near_duplicates
 from podium.llm.substring_dedup import remove_repeated_passages
@@ -142,6 +142,20 @@ def test_packing_places_every_token_once(docs):
         assert all(a[0] + a[1] == b[0] for a, b in zip(pieces, pieces[1:])) and sum(p[1] for p in pieces) == pieces[0][2]
 
 
+def test_short_documents_fill_windows_of_their_own_length():
+    draw, packer = random.Random(4), Packer(2048, 256, 1 << 14)
+    lengths = [draw.choice([draw.randint(1, 250), draw.randint(300, 500), draw.randint(1100, 5000)]) for _ in range(3000)]
+    placed = [piece for i, n in enumerate(lengths) for piece in packer.add(i, n)] + [*packer.finish()]
+    tokens, groups, own = defaultdict(int), defaultdict(int), 0
+    for document, _, length, _, _, tier, group in placed:
+        tokens[tier] += length
+        groups[group, tier] += length
+        own += length if lengths[document] <= 500 and tier <= 512 else 0
+    assert sum(tokens.values()) == sum(lengths) and len({g for g, _ in groups}) == len(groups)
+    assert own > 0.8 * sum(n for n in lengths if n <= 500) and {256, 512, 1024, 2048} <= set(tokens)
+    assert all(sum(n != 1 << 14 for (_, t), n in groups.items() if t == tier) <= 1 for tier in tokens)
+
+
 def test_lines_keep_the_first_of_similar_ones(docs):
     found = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
     assert found[24].text == "" and found[27].n_removed == 1 and found[36].text is None
