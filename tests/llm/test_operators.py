@@ -169,6 +169,19 @@ def test_lines_with_one_change_in_the_middle_are_similar(spark):
     assert found == {i: "" if i >= 100 else line for i, line in texts}
 
 
+def test_rows_with_one_id_lose_no_text(spark):
+    rows = [(1, "a", "x"), (2, "b", "x"), (2, "a", "x"), (3, "c", "x"), (3, "c", "x"), (None, "d", "x")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, doc string")).collect()
+    assert sorted((r.doc_id or 0, r.text, r.doc) for r in found) == [(0, "d", "x"), (1, "a", "x"), (2, "", "x"), (2, "b", "x"), (3, "c", "x"), (3, "c", "x")]
+
+
+def test_long_documents_keep_their_other_lines(spark):
+    lines = [f"{i} {sentence(i, 6)}" for i in range(100_000)]
+    found = remove_repeated_lines(spark.createDataFrame([(1, "\n".join(lines[:100])), (2, "\n".join(lines))], "doc_id long, text string"), threshold=1.0)
+    texts = {r.doc_id: r.text for r in found.collect()}
+    assert texts == {1: "\n".join(lines[:100]), 2: "\n".join(lines[100:])}
+
+
 def test_similar_lines_are_found_among_many_that_share_a_template(spark):
     """Lines of one template, most of them not similar to each other, against a comparison of all pairs."""
     draw = random.Random(3)
