@@ -12,9 +12,11 @@ from podium.llm.fingerprints import compare_with_edits
 from podium.llm.language_id import fit_languages, identify_languages
 from podium.llm.language_model import score_texts
 from podium.llm.line_dedup import remove_repeated_lines
+from podium.llm.mixing import mix_sources
 from podium.llm.packing import pack_documents
 from podium.llm.simhash_dedup import near_duplicates
 from podium.llm.substring_dedup import remove_repeated_passages
+from podium.llm.token_alignment import align_tokens, read_tokenizers
 from podium.llm.vector_search import nearest_vectors
 
 
@@ -86,3 +88,14 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     found = score_texts(table(spark, tables_dir, "documents"), ~held_out)
     return found.withColumn("held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer's tokens lie over each other in every document."""
+    files = read_tokenizers(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return align_tokens(table(spark, tables_dir, "documents"), *files).withColumnRenamed("groups", "groups_sha256")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes, one and a half times all words long."""
+    return mix_sources(table(spark, tables_dir, "documents"))
