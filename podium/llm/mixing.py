@@ -22,7 +22,7 @@ from podium.session import checkpoint_dir
 # Parts that ranks are cut into at each of two levels, before the last part is sorted.
 PARTS = 4096
 # A document this many times smaller than what is left to draw goes by rank; longer ones are drawn on their own first.
-FINE = 50
+FINE = 4
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
