@@ -15,7 +15,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -70,40 +72,51 @@ class Aligner:
     def align(self, word: str, coded, pieces) -> Aligned | None:
         """The alignment of one stretch of text; None if its tokens do not spell it."""
         ids_a, spans = coded.ids, coded.offsets
-        ids_b, ends_b = [], []
         whole = (" " + word).encode("utf-8", "surrogatepass")
-        if b"".join([self.bytes_a.get(i, b"") for i in ids_a]) != whole:
+        bytes_a, bytes_b, spelled = self.bytes_a, self.bytes_b, self.spelled
+        if b"".join([bytes_a.get(i, b"") for i in ids_a]) != whole:
             return None
-        # Characters of one byte each need no map from characters to bytes.
-        byte_at = range(len(whole) + 1) if len(whole) == len(word) + 1 else [0, *np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in " " + word]).tolist()]
-        ends_a, end = [], 0
-        for n, i in enumerate(ids_a):
-            # A character that the next token goes on with is cut by the bytes of this one.
-            split = n + 1 < len(ids_a) and spans[n + 1][0] < spans[n][1]
-            end = end + len(self.bytes_a[i]) if split else byte_at[spans[n][1]]
-            ends_a.append(end)
-        end = 0
+        if len(whole) == len(word) + 1:
+            # Every character is one byte.
+            ends_a = [end for _, end in spans]
+        else:
+            byte_at = [0, *accumulate(len(c.encode("utf-8", "surrogatepass")) for c in " " + word)]
+            ends_a, end = [], 0
+            for i, (_, last), (following, _) in zip(ids_a, spans, [*spans[1:], (len(word) + 1, 0)]):
+                # A character that the next token goes on with is cut by the bytes of this one.
+                end = end + len(bytes_a[i]) if following < last else byte_at[last]
+                ends_a.append(end)
+        ids_b, ends_b, end = [], [], 0
         for piece in pieces.pieces:
             i = piece.id
             # The spans are those of the text without the space before it.
-            end = end + 1 if self.spelled[i] else piece.end + 1
+            end = end + 1 if spelled[i] else piece.end + 1
             ids_b.append(i)
             ends_b.append(end)
-        if b"".join([self.bytes_b[i] for i in ids_b]) != whole:
+        if b"".join([bytes_b[i] for i in ids_b]) != whole:
             return None
-        return self.joined(ids_a, ends_a, ids_b, ends_b)
-
-    def joined(self, ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Aligned:
-        """Groups between common ends, and the pairs of ids whose tokens overlap."""
-        links, groups, x, y, from_x, from_y = [], [], 0, 0, 0, 0
-        while x < len(ids_a) and y < len(ids_b):
-            links.append(ids_b[y] << 32 | ids_a[x])
-            left, right = ends_a[x], ends_b[y]
-            x, y = x + (left <= right), y + (right <= left)
-            if left == right:
-                groups.append(",".join(map(str, ids_a[from_x:x])) + "|" + ",".join(map(str, ids_b[from_y:y])))
-                from_x, from_y = x, y
-        return len(ids_a), len(ids_b), len(groups), np.array(links, np.uint64).tobytes(), ";".join(groups)
+        return joined(ids_a, ends_a, ids_b, ends_b)
+
+
+def joined(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Aligned:
+    """Groups between common ends, and the pairs of ids whose tokens overlap."""
+    links, groups = array("Q"), []
+    others, y = zip(ids_b, ends_b), 0
+    own_a, own_b, right = "", "", 0
+    for a, left in zip(ids_a, ends_a):
+        own_a = f"{own_a},{a}" if own_a else f"{a}"
+        if right > y:
+            # The last token of B reaches into this one.
+            links.append(b << 32 | a)
+        while right < left:
+            b, right = next(others)
+            own_b = f"{own_b},{b}" if own_b else f"{b}"
+            links.append(b << 32 | a)
+        if right == left:
+            groups.append(f"{own_a}|{own_b}")
+            own_a = own_b = ""
+        y = left
+    return len(ids_a), len(ids_b), len(groups), links.tobytes(), ";".join(groups)
 
 
 def _spread(pairs: np.ndarray) -> np.ndarray:
