@@ -15,9 +15,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.joins import broadcast_if_small
+from podium.operators.ranking import number_rows
 from podium.session import checkpoint_dir
 
 
+# Rows of a key that one task adds up; longer keys are split into spans of so many rows.
+SPAN = 1 << 20
+
+
+def fold_from(starts: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str], start: str, value: str, name: str = "total") -> DataFrame:
+    """Each key's ``start`` from ``starts``, plus the ``value`` of its ``rows``, added one at a time in ``order``.
+
+    Runs as a sort-based window: the start is a row before the key's others,
+    and Spark's window sum updates its buffer row by row, which is exactly the
+    sequential fold. Window buffers spill, so memory stays bounded. Keys
+    without rows keep their start.
+    """
+    ks = [F.col(k) for k in keys]
+    data = rows.select(*ks, *order, F.col(value).cast("double").alias("_x"), F.lit(False).alias("_seed"))
+    seeds = starts.select(
+        *ks,
+        *[F.lit(None).cast(rows.schema[o].dataType).alias(o) for o in order],
+        F.col(start).cast("double").alias("_x"),
+        F.lit(True).alias("_seed"),
+    )
+    w = Window.partitionBy(*ks).orderBy(F.col("_seed").desc(), *order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return data.unionByName(seeds).withColumn(name, F.sum("_x").over(whole)).where(F.col("_seed")).select(*ks, F.col(name))
+
+
 def ordered_fold_sum(
     df: DataFrame,
     keys: Sequence[str],
@@ -25,50 +51,119 @@ def ordered_fold_sum(
     order: Sequence[str],
     seed: float = 0.0,
     name: str = "total",
-    key_table: DataFrame | None = None,
+    counts: DataFrame | None = None,
+    span: int | None = None,
 ) -> DataFrame:
-    """``seed + v1 + v2 + ...`` per key, added one at a time in ``order``.
-
-    Runs as a sort-based window: rows are shuffled by key and sorted by
-    ``order``; Spark's window sum then updates its buffer row by row in that
-    order, which is exactly the sequential fold. Memory per task stays
-    bounded because window buffers spill, but a key's rows are processed by
-    one task: the fold is sequential by definition. ``unordered_sum`` is the
-    partially aggregated alternative for hot keys.
-
-    The seed enters as the first value of each key. With ``key_table`` (the
-    distinct keys, already at hand) it is a seed row sorted before the key's
-    rows, so one window pass does it all; otherwise the first row is found
-    by ``row_number`` and carries ``seed + v1`` (``0.0 + (seed + v1)`` equals
-    ``seed + v1``).
+    """``seed + v1 + v2 + ...`` per key, added one at a time in ``order`` (a total order within a key).
+
+    Keys of up to ``span`` rows are folded by one task each (``fold_from``).
+    Longer ones are split over many tasks with the same result, bit for bit
+    (``split_fold_sum``). ``counts`` holds the keys and their number of rows
+    (``_fn``), if these are at hand.
     """
-    ks = [F.col(k) for k in keys]
-    os_ = [F.col(o) for o in order]
-    if key_table is not None:
-        data = df.select(*ks, *os_, value.cast("double").alias("_x"), F.lit(False).alias("_seed"))
-        seeds = key_table.select(
-            *ks,
-            *[F.lit(None).cast(df.schema[o].dataType).alias(o) for o in order],
-            F.lit(float(seed)).alias("_x"),
-            F.lit(True).alias("_seed"),
-        )
-        w = Window.partitionBy(*ks).orderBy(F.col("_seed").desc(), *os_)
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        folded = data.unionByName(seeds).withColumn(name, F.sum("_x").over(whole))
-        return folded.where(F.col("_seed")).select(*ks, F.col(name))
-    w = Window.partitionBy(*ks).orderBy(*os_)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = df.select(*ks, *os_, value.cast("double").alias("_x")).withColumn("_rn", F.row_number().over(w))
-    seeded = ranked.withColumn(
-        "_x", F.when(F.col("_rn") == 1, F.lit(float(seed)) + F.col("_x")).otherwise(F.col("_x"))
+    span = span or SPAN
+    rows = df.select(*keys, *order, value.cast("double").alias("_v"))
+    checkpoint_dir(df.sparkSession)
+    if counts is None:
+        counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_fn")).checkpoint()
+    hot = counts.where(F.col("_fn") > span).select(*keys)
+    starts = counts.select(*keys, F.lit(float(seed)).alias("_start"))
+    if hot.isEmpty():
+        return fold_from(starts, rows, keys, order, "_start", "_v", name)
+    hot = broadcast_if_small(hot)
+    short = fold_from(starts.join(hot, on=list(keys), how="left_anti"), rows.join(hot, on=list(keys), how="left_anti"), keys, order, "_start", "_v", name)
+    return short.unionByName(split_fold_sum(rows.join(hot, on=list(keys), how="left_semi"), keys, order, seed, name, span))
+
+
+def span_summaries(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each span of rows adds to a running total, as long as the total keeps its binary exponent.
+
+    ``spans`` has the keys, ``_span``, ``_at`` (order), ``_v`` and ``_start``,
+    the span's rough starting total. A double of exponent ``e`` is a whole
+    number of units ``2**(e - 52)``, and adding ``v`` adds the whole number of
+    units next to ``v``. Only a ``v`` half-way between two of them depends on
+    the total: the result is even. So it is known after the first such tie,
+    and the first one depends on the start being even or odd.
+
+    Columns: ``_scale`` (units in 1.0), ``_units`` (added in all, but for the
+    first tie), ``_tied`` and ``_first`` (is there a tie, and the units up to
+    it), ``_low`` and ``_high`` (bounds of the running sum of units).
+    """
+    by = [*keys, "_span"]
+    scale = F.pow(F.lit(2.0), 52 - F.floor(F.log2(F.abs("_start"))))
+    rows = spans.withColumn("_scale", scale).withColumn("_q", F.col("_v") * F.col("_scale"))
+    # Beyond 2**53 units the exponent changes at once, which the bounds then tell.
+    whole = F.floor(F.greatest(F.lit(-(2.0**54)), F.least(F.lit(2.0**54), F.col("_q"))))
+    part = F.col("_q") - F.floor("_q")
+    rows = rows.select(*by, "_at", "_scale", (part == 0.5).alias("_tie"), (whole + F.when(part > 0.5, 1).otherwise(0)).alias("_w"))
+    far = F.abs("_w") >= 1 << 53
+    so_far = Window.partitionBy(*by).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_sum", F.sum(F.when(far, 0).otherwise(F.col("_w"))).over(so_far)).withColumn("_far", far)
+    rows = rows.withColumn("_part", F.sum(F.col("_tie").cast("long")).over(so_far) - F.col("_tie").cast("long"))
+    # Parts end at ties. After a tie the total is even, so a part of odd units ends in a tie that goes up.
+    parts = rows.groupBy(*by, "_part").agg(
+        F.max("_scale").alias("_scale"), F.sum("_w").alias("_w"), F.max("_tie").alias("_tie"), F.max("_far").alias("_far"), F.min("_sum").alias("_min"), F.max("_sum").alias("_max")
     )
-    return (
-        seeded.withColumn(name, F.sum("_x").over(whole))
-        .where(F.col("_rn") == 1)
-        .select(*ks, F.col(name))
+    up = F.when(F.col("_tie") & (F.col("_part") > 0), F.pmod("_w", F.lit(2))).otherwise(0)
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = parts.withColumn("_up", up).withColumn("_ups", F.sum("_up").over(before))
+    first = F.col("_part") == 0
+    return parts.groupBy(*by).agg(
+        F.when(F.max("_far"), F.lit(None)).otherwise(F.max("_scale")).alias("_scale"),
+        F.sum(F.col("_w") + F.col("_up")).alias("_units"),
+        F.coalesce(F.max(F.when(first, F.col("_tie"))), F.lit(False)).alias("_tied"),
+        F.max(F.when(first, F.col("_w"))).alias("_first"),
+        F.min(F.col("_min") + F.col("_ups") - F.col("_up")).alias("_low"),
+        (F.max(F.col("_max") + F.col("_ups")) + 1).alias("_high"),
     )
 
 
+def split_fold_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], seed: float, name: str, span: int) -> DataFrame:
+    """``seed`` plus the ``_v`` of each key's ``rows``, as if added one at a time in ``order``, with many tasks for each key.
+
+    The rows are numbered and cut into spans of ``span`` rows. All spans are
+    summed up at once (``span_summaries``), and a key's total then goes from
+    span to span in one step each. Where it changes its exponent on the way,
+    that span's rows are added one by one, for all keys together, before the
+    total goes on. Keys whose totals keep doing so get longer and longer parts
+    to add, so the number of such steps grows with the logarithm of their spans.
+    """
+    numbered = number_rows(rows, [F.col(o) for o in order], by=keys, name="_at")
+    spans = numbered.select(*keys, "_at", "_v", F.floor((F.col("_at") - 1) / span).alias("_span")).checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    rough = spans.groupBy(*keys, "_span").agg(F.sum("_v").alias("_s"))
+    rough = rough.select(*keys, "_span", (F.lit(float(seed)) + F.coalesce(F.sum("_s").over(earlier), F.lit(0.0))).alias("_start"))
+    steps = span_summaries(spans.join(broadcast_if_small(rough), on=[*keys, "_span"]), keys).checkpoint()
+    fields = ["_span", "_scale", "_units", "_tied", "_first", "_low", "_high"]
+    chains = steps.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_steps")).checkpoint()
+
+    def onward(state: Column, step: Column) -> Column:
+        """The total after one more span, if it has come so far and keeps its exponent."""
+        at = state["total"] * step["_scale"]
+        units = F.when(F.abs(at) < 2.0**53, at).cast("long")
+        low, high = units + step["_low"], units + step["_high"]
+        one_exponent = ((low > 1 << 52) & (high < 1 << 53)) | ((high < -(1 << 52)) & (low > -(1 << 53)))
+        tie = F.when(step["_tied"], F.pmod(units + step["_first"], F.lit(2))).otherwise(0)
+        after = (units + step["_units"] + tie).cast("double") / step["_scale"]
+        go = (state["next"] == step["_span"]) & F.coalesce((F.abs(units) > 1 << 52) & one_exponent, F.lit(False))
+        return F.when(go, F.struct(after.alias("total"), (state["next"] + 1).alias("next"))).otherwise(state)
+
+    now = chains.select(*keys, F.struct(F.lit(float(seed)).alias("total"), F.lit(0).cast("long").alias("next")).alias("_state"))
+    turn = 0
+    while True:
+        went = chains.join(now, on=list(keys)).select(*keys, F.size("_steps").alias("_n"), F.aggregate("_steps", F.col("_state"), onward).alias("_state")).checkpoint()
+        stuck = went.where(F.col("_state.next") < F.col("_n"))
+        if stuck.isEmpty():
+            return went.select(*keys, F.col("_state.total").alias(name))
+        reach = F.least(F.col("_n").cast("long"), F.col("_state.next") + (1 << turn // 4))
+        open_keys = broadcast_if_small(stuck.select(*keys, F.col("_state.total").alias("_from"), F.col("_state.next").alias("_next"), reach.alias("_reach")))
+        again = spans.join(open_keys, on=list(keys)).where((F.col("_span") >= F.col("_next")) & (F.col("_span") < F.col("_reach")))
+        added = fold_from(open_keys, again, keys, ["_at"], "_from", "_v", "_total").join(open_keys, on=list(keys))
+        moved = added.select(*keys, F.struct(F.col("_total").alias("total"), F.col("_reach").alias("next")).alias("_state"))
+        now = moved.unionByName(went.where(F.col("_state.next") >= F.col("_n")).select(*keys, "_state"))
+        turn += 1
+
+
 def unordered_sum(
     df: DataFrame,
     keys: Sequence[str],
@@ -155,8 +250,8 @@ def floored_fold_sum(
     )
     low, high = F.floor(total - bound), F.floor(total + bound)
     settled = stats.where(low == high).select(*keys, low.cast("long").alias(name))
-    open_keys = broadcast_if_small(stats.where(low != high).select(*keys))
+    open_keys = broadcast_if_small(stats.where(low != high).select(*keys, "_fn"))
     ordered = ordered_fold_sum(
-        df.join(open_keys, on=list(keys), how="left_semi"), keys, value, order, seed, "_t", key_table=open_keys
+        df.join(open_keys, on=list(keys), how="left_semi"), keys, value, order, seed, "_t", counts=open_keys
     )
     return settled.unionByName(ordered.select(*keys, F.floor("_t").cast("long").alias(name)))

@@ -102,7 +102,7 @@ def test_ordered_fold_with_seed_rows_equals_first_row_seeding(spark):
     rnd = random.Random(5)
     data = [(f"k{i % 7}", rnd.randrange(3), i, rnd.choice([19.6, 0.1, -3.3, 1e-7])) for i in range(700)]
     df = spark.createDataFrame(data, "k string, p int, o int, x double").repartition(5)
-    keys = df.select("k").distinct()
-    with_rows = ordered_fold_sum(df, ["k"], F.col("x"), ["p", "o"], seed=1200.0, key_table=keys)
+    keys = df.groupBy("k").agg(F.count("*").alias("_fn"))
+    with_rows = ordered_fold_sum(df, ["k"], F.col("x"), ["p", "o"], seed=1200.0, counts=keys)
     plain = ordered_fold_sum(df, ["k"], F.col("x"), ["p", "o"], seed=1200.0)
     assert sorted(map(tuple, with_rows.collect())) == sorted(map(tuple, plain.collect()))
