@@ -1,26 +1,24 @@
 """Topic consumers as Structured Streaming jobs.
 
-Each consumer runs as two streaming queries with their own checkpoints:
-
-1. **Gate.** Reads a topic from its earliest offset and drops, per stream
-   (a topic partition, or a source file for log-derived topics), the first
-   end marker and everything after it - also when later records arrive in
-   later micro-batches. The first marker offset per stream is operator state
-   (``applyInPandasWithState``); records pass in Arrow batches. The gated
-   records go to a Parquet folder through the file sink, whose commit log
-   makes the hand-off exactly-once.
-2. **State.** Reads the gated folder as a stream and keeps the consumer's
-   state up to date: counts and sums with Spark's streaming aggregation,
-   ordered double folds with ``applyInPandasWithState`` (one running total
-   per key). Each micro-batch upserts the changed keys into a result table
-   (``foreachBatch``): the rows are appended under ``batch=<id>`` and a
-   reader takes each key's row of the highest batch.
+Each consumer is a streaming query of its own that reads a topic from its
+earliest offset. Everything happens in Spark's own operators on one micro-batch
+at a time:
+
+1. **Gate.** A table keeps the first end marker of each stream (a topic
+   partition, or a source file for log-derived topics). Records at or behind
+   their stream's marker are dropped, also when they arrive later.
+2. **State.** The consumer's table is brought up to date: counts and sums are
+   added to those of before, and ordered sums go on from a key's last total,
+   one value after the other. Only changed keys are written.
+
+Both tables are read as they were before the micro-batch (``StateTable``), so
+one that is run again after a failure adds nothing twice.
 
 ``trigger(availableNow=True)`` makes a bounded run: the end of the available
 input ends the run just like an end marker does. Restarting with the same
 folders resumes from the checkpoints without loss or duplicates.
 
-Ordered folds add a key's values in micro-batch order and, within a
+Ordered sums take a key's values in micro-batch order and, within a
 micro-batch, in ``order`` order: equal to the batch result whenever
 micro-batches arrive in that order (as one topic partition does).
 """
@@ -28,227 +26,111 @@ micro-batches arrive in that order (as one topic partition does).
 from __future__ import annotations
 
 import os
-import sys
-from typing import Callable, Iterator, Sequence
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from podium import schemas
 from podium.functions.messages import decode_message
+from podium.operators.folds import fold_from
+from podium.operators.joins import broadcast_if_small
 from podium.operators.streams import is_end_marker
 from podium.plans import judge as j
 from podium.rules import COMPETITIONS_TOPIC, PROBLEMS_TOPIC, USERS_TOPIC, RatingRule
+from podium.streaming.state import StateTable
 
-# ``at``: the record's time in microseconds since 1970
-GATED_SCHEMA = "topic string, key binary, partition int, offset bigint, value binary, at bigint"
-
-# The per-group functions below run in Python workers; shipping them by value
-# means the workers need pandas and numpy but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-# ---------------------------------------------------------------- gate
-
-
-def _gate_group(stream_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Records of one stream in one micro-batch, cut at the first end marker
-    seen so far (stored as state)."""
-    frames = [frame for frame in batches if len(frame)]
-    cut = state.get[0] if state.exists else None
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    marked = rows.loc[rows["_marker"], "offset"]
-    if len(marked):
-        first = int(marked.min())
-        cut = first if cut is None else min(cut, first)
-        state.update((cut,))
-    if cut is not None:
-        rows = rows[rows["offset"] < cut]
-    if len(rows):
-        yield rows.drop(columns=["_marker"])
 
+def gated(batch: DataFrame, batch_id: int, path: str, stream: Sequence[str]) -> DataFrame:
+    """A micro-batch's records (``tokens``, ``at``) before their stream's first end marker.
 
-def gate_stream(records: DataFrame, stream: Sequence[str] = ("topic", "partition")) -> DataFrame:
-    """Streaming records without each stream's first end marker and what follows.
-
-    ``records`` has the topic columns; markers are found JVM-side, so the
-    Python side only compares offsets.
+    ``path`` holds the table of first markers, which this micro-batch may add to.
     """
-    marked = records.select(
-        "topic",
-        "key",
-        "partition",
-        "offset",
-        "value",
-        F.unix_micros("timestamp").alias("at"),
-        F.coalesce(is_end_marker(decode_message(F.col("value"))), F.lit(False)).alias("_marker"),
-    )
-    return marked.groupBy(*stream).applyInPandasWithState(
-        _gate_group,
-        outputStructType=GATED_SCHEMA,
-        stateStructType="cut long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def start_gate(
-    records: DataFrame,
-    gated_path: str,
-    checkpoint: str,
-    stream: Sequence[str] = ("topic", "partition"),
-    available_now: bool = True,
-):
-    """Start the gate query: gated records to ``gated_path`` (file sink)."""
-    writer = (
-        gate_stream(records, stream)
-        .writeStream.format("parquet")
-        .option("path", gated_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_gated(spark: SparkSession, gated_path: str) -> DataFrame:
-    """The gated records as a stream, decoded (``tokens``)."""
-    stream = spark.readStream.schema(GATED_SCHEMA).parquet(gated_path)
-    return stream.withColumn("tokens", decode_message(F.col("value")))
-
-
-# ---------------------------------------------------------------- result tables
-
+    spark = batch.sparkSession
+    types = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
+    table = StateTable(spark, path, ", ".join(f"{c} {types[c]}" for c in stream) + ", _cut bigint", stream)
+    records = batch.withColumn("tokens", decode_message(F.col("value"))).withColumn("at", F.unix_micros("timestamp"))
+    # An end marker holds the letters EOF, or escapes.
+    perhaps = F.col("value").cast("string").rlike(r"EOF|\\")
+    new = records.where(perhaps & is_end_marker(F.col("tokens"))).groupBy(*stream).agg(F.min("offset").alias("_cut"))
+    both = table.current(before=batch_id).unionByName(new)
+    table.write(both.groupBy(*stream).agg(F.min("_cut").alias("_cut")), batch_id)
+    cuts = broadcast_if_small(table.current(before=batch_id + 1).toDF(*(f"_{c}" for c in stream), "_cut"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in stream]
+    kept = records.join(cuts, same, "left").where(F.col("_cut").isNull() | (F.col("offset") < F.col("_cut")))
+    return kept.drop("_cut", *(f"_{c}" for c in stream))
+
+
+def add_up(table: StateTable, new: DataFrame, batch_id: int) -> DataFrame:
+    """The changed keys' sums: those of a micro-batch, added to those of before."""
+    before = table.current(before=batch_id).join(new.select(*table.keys), on=table.keys, how="left_semi")
+    return before.unionByName(new).groupBy(*table.keys).agg(*(F.sum(v).cast("long").alias(v) for v in table.values))
+
+
+def fold_on(table: StateTable, new: DataFrame, batch_id: int, value: str, order: Sequence[str], seed: float) -> DataFrame:
+    """The changed keys' totals: the last one, or ``seed``, plus a micro-batch's values one at a time in ``order``."""
+    last = table.current(before=batch_id)
+    starts = new.select(*table.keys).distinct().join(last, on=table.keys, how="left")
+    return fold_from(starts.withColumn("total", F.coalesce("total", F.lit(float(seed)))), new, table.keys, order, "total", value)
 
-def upsert_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer that upserts the changed keys of a micro-batch.
 
-    The rows are appended under ``<path>/batch=<id>``. A retried micro-batch
-    recomputes the same rows from the same offsets, so a second copy only
-    repeats identical rows of that batch, which the latest-row reader
-    (``read_upserted``) collapses; nothing is ever deleted.
-    """
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("append").parquet(os.path.join(path, f"batch={batch_id}"))
-
-    return write
-
-
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table: each key's row from its latest micro-batch."""
-    rows = spark.read.parquet(path)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def _start_upserts(df: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    writer = df.writeStream.outputMode("update").foreachBatch(upsert_sink(path)).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-# ---------------------------------------------------------------- ordered fold
-
-
-def _fold_group_factory(value: str, order: Sequence[str], seed: float, keys: Sequence[str]):
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [frame for frame in batches if len(frame)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(list(order), kind="stable")
-        start = state.get[0] if state.exists else float(seed)
-        # add.accumulate adds left to right, one value at a time
-        total = float(np.add.accumulate(np.concatenate([[start], rows[value].to_numpy(dtype="float64")]))[-1])
-        state.update((total,))
-        yield pd.DataFrame([list(key) + [total]], columns=[*keys, "total"])
+# ---------------------------------------------------------------- consumers
 
-    return fold
 
+def _problem_stats(table: StateTable, records: DataFrame, batch_id: int, keep: Sequence[str]) -> DataFrame:
+    return add_up(table, j.problem_stats(j.problem_events(records, keep)), batch_id)
 
-def ordered_fold_stream(
-    df: DataFrame, keys: Sequence[str], value: Column, order: Sequence[str], seed: float = 0.0
-) -> DataFrame:
-    """Running ``seed + v1 + v2 + ...`` per key over a stream, emitted for
-    the keys a micro-batch changes. State is one double per key."""
-    projected = df.select(*keys, *order, value.cast("double").alias("_v"))
-    key_schema = ", ".join(f"{k} string" for k in keys)
-    return projected.groupBy(*keys).applyInPandasWithState(
-        _fold_group_factory("_v", order, seed, keys),
-        outputStructType=f"{key_schema}, total double",
-        stateStructType="total double",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
 
+def _contributor_upvotes(table: StateTable, records: DataFrame, batch_id: int, keep: Sequence[str]) -> DataFrame:
+    return add_up(table, j.contributor_upvotes(j.solution_events(records, keep)), batch_id)
 
-# ---------------------------------------------------------------- consumers
 
+def _competition_totals(table: StateTable, records: DataFrame, batch_id: int, keep: Sequence[str]) -> DataFrame:
+    return fold_on(table, j.submission_points(j.competition_events(records, keep), keep), batch_id, "points", keep, 0.0)
 
-def problem_stats_stream(gated: DataFrame, keep: Sequence[str] = j.TOPIC_ORDER) -> DataFrame:
-    """Submissions and passes per (language, category), kept up to date."""
-    return j.problem_stats(j.problem_events(gated, keep))
 
+def _user_ratings(table: StateTable, records: DataFrame, batch_id: int, keep: Sequence[str]) -> DataFrame:
+    rule = RatingRule()
+    return fold_on(table, j.rating_delta(j.unified_submissions(records, keep), keep, rule), batch_id, "delta", keep, rule.initial)
 
-def contributor_upvotes_stream(gated: DataFrame, keep: Sequence[str] = j.TOPIC_ORDER) -> DataFrame:
-    """Upvote totals per user, kept up to date."""
-    return j.contributor_upvotes(j.solution_events(gated, keep))
 
+def _daily_users(table: StateTable, records: DataFrame, batch_id: int, keep: Sequence[str]) -> DataFrame:
+    return add_up(table, j.activity_by_day_and_user(records), batch_id)
 
-def competition_totals_stream(gated: DataFrame, keep: Sequence[str] = j.TOPIC_ORDER) -> DataFrame:
-    """Unfloored points per (competition, user), ordered fold."""
-    points = j.submission_points(j.competition_events(gated, keep), keep)
-    return ordered_fold_stream(points, ["competition_id", "user_id"], F.col("points"), keep, seed=0.0)
 
+@dataclass(frozen=True)
+class Consumer:
+    """What a consumer reads and keeps: ``update`` gives the rows of its table that a micro-batch changes."""
 
-def user_ratings_stream(
-    gated: DataFrame, keep: Sequence[str] = j.TOPIC_ORDER, rule: RatingRule = RatingRule()
-) -> DataFrame:
-    """Unfloored rating per user (1200 plus deltas), ordered fold."""
-    deltas = j.rating_delta(j.unified_submissions(gated, keep), keep, rule)
-    return ordered_fold_stream(deltas, ["user_id"], F.col("delta"), keep, seed=rule.initial)
+    topic: str
+    keys: tuple[str, ...]
+    columns: str
+    update: Callable[[StateTable, DataFrame, int, Sequence[str]], DataFrame]
 
 
-def daily_users_stream(gated: DataFrame, keep: Sequence[str] = j.TOPIC_ORDER) -> DataFrame:
-    """Submissions and passes per (UTC day, user); late records correct their own day."""
-    return j.activity_by_day_and_user(gated)
+CONSUMERS = {
+    "problem_stats": Consumer(PROBLEMS_TOPIC, ("language", "category"), "language string, category string, submissions bigint, passed bigint", _problem_stats),
+    "contributor_upvotes": Consumer(USERS_TOPIC, ("user_id",), "user_id string, upvotes bigint", _contributor_upvotes),
+    "competition_totals": Consumer(
+        COMPETITIONS_TOPIC, ("competition_id", "user_id"), "competition_id string, user_id string, total double", _competition_totals
+    ),
+    "user_ratings": Consumer(USERS_TOPIC, ("user_id",), "user_id string, total double", _user_ratings),
+    "daily_users": Consumer(USERS_TOPIC, ("day", "user_id"), "day date, user_id string, submissions bigint, passed bigint", _daily_users),
+}
 
 
-STATE_TABLES = {
-    "problem_stats": (["language", "category"], ["submissions", "passed"]),
-    "contributor_upvotes": (["user_id"], ["upvotes"]),
-    "competition_totals": (["competition_id", "user_id"], ["total"]),
-    "user_ratings": (["user_id"], ["total"]),
-    "daily_users": (["day", "user_id"], ["submissions", "passed"]),
-}
+def state_table(spark: SparkSession, work_dir: str, name: str) -> StateTable:
+    consumer = CONSUMERS[name]
+    return StateTable(spark, os.path.join(work_dir, "state", name), consumer.columns, consumer.keys)
 
-STATE_SCHEMAS = {
-    "problem_stats": "language string, category string, submissions bigint, passed bigint",
-    "contributor_upvotes": "user_id string, upvotes bigint",
-    "competition_totals": "competition_id string, user_id string, total double",
-    "user_ratings": "user_id string, total double",
-    "daily_users": "day date, user_id string, submissions bigint, passed bigint",
-}
 
-CONSUMERS = {
-    "problem_stats": (PROBLEMS_TOPIC, problem_stats_stream),
-    "contributor_upvotes": (USERS_TOPIC, contributor_upvotes_stream),
-    "competition_totals": (COMPETITIONS_TOPIC, competition_totals_stream),
-    "user_ratings": (USERS_TOPIC, user_ratings_stream),
-    "daily_users": (USERS_TOPIC, daily_users_stream),
-}
+def read_state(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
+    """A consumer's current state table; empty before its first micro-batch."""
+    return state_table(spark, work_dir, name).current()
 
 
-def run_consumers(
+def start_consumers(
     spark: SparkSession,
     names: Sequence[str],
     topic_stream: DataFrame,
@@ -256,46 +138,33 @@ def run_consumers(
     stream: Sequence[str] = ("topic", "partition"),
     keep: Sequence[str] = j.TOPIC_ORDER,
     topics: dict[str, str] | None = None,
-) -> dict[str, DataFrame]:
-    """Run consumers to the end of the available input; return their state.
+    available_now: bool = False,
+) -> list:
+    """Start each consumer as a query of its own and return the queries; ``read_state`` shows their current state.
 
-    Each topic is gated once and shared by the consumers that read it.
-    ``work_dir`` holds the gated records, the checkpoints and the state
-    tables; running again with the same ``work_dir`` resumes where the last
-    run stopped. ``stream`` names the columns that identify one record stream
-    and ``keep`` the columns that order it.
+    ``work_dir`` holds the checkpoints and tables; starting again with the
+    same ``work_dir`` resumes where the last run stopped. ``stream`` names the
+    columns that identify one record stream and ``keep`` the columns that order
+    it. Queries run every 10 seconds, or with ``available_now`` to the end of
+    the available input.
     """
-    topics = topics or {}
-    chosen = {name: topics.get(name, CONSUMERS[name][0]) for name in names}
-    for topic in sorted(set(chosen.values())):
-        gate = start_gate(
-            topic_stream.where(F.col("topic") == F.lit(topic)),
-            os.path.join(work_dir, "gated", topic),
-            os.path.join(work_dir, "checkpoints", "gate", topic),
-            stream,
-        )
-        gate.awaitTermination()
-    for name, topic in chosen.items():
-        updates = CONSUMERS[name][1](read_gated(spark, os.path.join(work_dir, "gated", topic)), keep)
-        query = _start_upserts(
-            updates, os.path.join(work_dir, "state", name), os.path.join(work_dir, "checkpoints", "state", name)
-        )
-        query.awaitTermination()
-    return {name: read_state(spark, work_dir, name) for name in names}
-
-
-def read_state(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
-    """A consumer's current state table; empty before its first micro-batch."""
-    keys, values = STATE_TABLES[name]
-    try:
-        return read_upserted(spark, os.path.join(work_dir, "state", name), keys, values)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], STATE_SCHEMAS[name])
+    running = []
+    for name in names:
+        topic = (topics or {}).get(name, CONSUMERS[name].topic)
+
+        def update(batch: DataFrame, batch_id: int, name: str = name) -> None:
+            table = state_table(batch.sparkSession, work_dir, name)
+            records = gated(batch, batch_id, os.path.join(work_dir, "markers", name), stream)
+            table.write(CONSUMERS[name].update(table, records, batch_id, keep), batch_id)
+
+        writer = topic_stream.where(F.col("topic") == F.lit(topic)).writeStream.foreachBatch(update)
+        writer = writer.option("checkpointLocation", os.path.join(work_dir, "checkpoints", name))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        running.append(writer.start())
+    return running
 
 
-def start_consumers(
+def run_consumers(
     spark: SparkSession,
     names: Sequence[str],
     topic_stream: DataFrame,
@@ -303,37 +172,11 @@ def start_consumers(
     stream: Sequence[str] = ("topic", "partition"),
     keep: Sequence[str] = j.TOPIC_ORDER,
     topics: dict[str, str] | None = None,
-) -> list:
-    """Start the consumers as continuously running queries (10 second
-    triggers) and return them; ``read_state`` shows their current state.
-
-    Each gate first processes what is available, so the gated folders exist
-    when the state queries start reading them.
-    """
-    topics = topics or {}
-    chosen = {name: topics.get(name, CONSUMERS[name][0]) for name in names}
-    running = []
-    for topic in sorted(set(chosen.values())):
-        gate = start_gate(
-            topic_stream.where(F.col("topic") == F.lit(topic)),
-            os.path.join(work_dir, "gated", topic),
-            os.path.join(work_dir, "checkpoints", "gate", topic),
-            stream,
-            available_now=False,
-        )
-        gate.processAllAvailable()
-        running.append(gate)
-    for name, topic in chosen.items():
-        updates = CONSUMERS[name][1](read_gated(spark, os.path.join(work_dir, "gated", topic)), keep)
-        running.append(
-            _start_upserts(
-                updates,
-                os.path.join(work_dir, "state", name),
-                os.path.join(work_dir, "checkpoints", "state", name),
-                available_now=False,
-            )
-        )
-    return running
+) -> dict[str, DataFrame]:
+    """Run consumers to the end of the available input (see ``start_consumers``); return their state."""
+    for query in start_consumers(spark, names, topic_stream, work_dir, stream, keep, topics, available_now=True):
+        query.awaitTermination()
+    return {name: read_state(spark, work_dir, name) for name in names}
 
 
 def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
