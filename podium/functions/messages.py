@@ -21,13 +21,13 @@ def encode_message(tokens: Column) -> Column:
 
 
 def decode_message(value: Column) -> Column:
-    """Message value to its tokens; null unless it is a JSON array of strings.
+    """Message value to its tokens; null unless it is a JSON array of strings in UTF-8.
 
     ``from_json`` alone is lenient (numbers become strings, trailing text is
     ignored), so the raw text is first checked against the array grammar.
     """
     text = value.cast("string")
-    return F.when(text.rlike(JSON_STRING_ARRAY), F.from_json(text, TOKENS))
+    return F.when(F.is_valid_utf8(text) & text.rlike(JSON_STRING_ARRAY), F.from_json(text, TOKENS))
 
 
 def token(tokens: Column, i: int) -> Column:

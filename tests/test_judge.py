@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from podium.functions.messages import decode_message
 from podium.plans import judge as j
 from podium.plans import quality as q
 from podium.rules import COMPETITIONS_TOPIC as C
@@ -155,6 +158,13 @@ def test_decoding_resolves_escapes_and_rejects_non_strings(spark):
     assert [r.tokens for r in decoded] == [["Árvores", "", "x"], None, None, ["a", "b"], []]
 
 
+def test_values_that_are_not_utf8_have_no_tokens(spark):
+    # Made-up values: the letter é in Latin-1, and half of a character.
+    values = [b'["caf\xe9"]', b'["\xc3"]', '["café"]'.encode()]
+    df = spark.createDataFrame([(bytearray(v),) for v in values], "value binary")
+    assert [r.t for r in df.select(decode_message(F.col("value")).alias("t")).collect()] == [None, None, ["café"]]
+
+
 def test_log_routing_and_cut_per_file(spark):
     lines = [
         (1, "a.log", "problem u p DP Easy s Passed Go 10"),
