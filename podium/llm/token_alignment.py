@@ -33,7 +33,7 @@ from podium.session import scratch_dir
 # A space between two characters that are no white space themselves.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # Words whose alignments a task keeps.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
 # Spreads ids over 32 bits; every id keeps a value of its own.
 SPREAD = np.uint64(0x9E3779B1)
 
