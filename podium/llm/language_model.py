@@ -1,8 +1,8 @@
 """Score texts with a suffix tree of word contexts learned from the corpus.
 
-The tree's contexts are the one or two words before a word, if they are common
-enough. A context is kept only if its own next-word distribution predicts its
-training occurrences better than the shorter context does, each occurrence
+The tree's contexts are the words before a word, as many as the corpus repeats
+often enough. A context is kept only if its own next-word distribution predicts
+its training occurrences better than the shorter context does, each occurrence
 left out of the counts that predict it. A word is scored in the longest kept
 context that precedes it; every distribution is smoothed by that of the
 context's suffix, down to single word frequencies.
@@ -10,6 +10,8 @@ context's suffix, down to single word frequencies.
 
 from __future__ import annotations
 
+from collections.abc import Generator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,8 @@ from podium.session import checkpoint_dir
 END = np.uint64(0x5851F42D4C957F2D)
 # Gains travel as whole thousandths.
 GAIN = 1000.0
+# Bytes of a word's number within its shard.
+PLACE = 4
 
 
 def _totals(_: int, heard: Heard):
@@ -37,87 +41,83 @@ def _totals(_: int, heard: Heard):
         start += len(k)
 
 
-class _Reader:
-    """A shard's tokens, scored as far as the corpus has answered."""
-
-    def __init__(self, table: pa.Table, text_col: str, heard: pa.Table | None, buckets: int, least_share: float, weight: float) -> None:
-        texts = (t.as_py() for t in table.column(text_col))
-        words = [word_hashes(t.encode("utf-8", "surrogatepass").lower().split() if t else []) for t in texts]
-        self.sizes = np.array([len(w) + 1 for w in words], np.int64)
-        self.tokens = np.concatenate([x for w in words for x in (w, [END])]).astype(np.uint64)
-        self.train = np.repeat(table.column("__train").to_numpy(), self.sizes).astype(np.int64)
-        self.before = np.concatenate([[END], self.tokens[:-1]])
-        self.weight, self.answers, self.known = weight, {}, np.zeros(2, np.int64)
-        if heard is not None:
-            rows = sorted(zip(heard.column("__bucket").to_pylist(), heard.column("__keys").to_pylist(), heard.column("__values").to_pylist()))
-            for step in range(4):
-                self.answers[step] = np.concatenate([np.zeros(0, np.int64)] + [unpack(v).view(np.int64) for b, _, v in rows if b // buckets == step])
-            self.known = sum((unpack(k).view(np.int64) for b, k, _ in rows if b < buckets), self.known)
-        self.least = max(2.0, least_share * float(self.known[0]))
-
-    def ask(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ascending distinct keys, their sums, and the key number at each place."""
-        order, starts, group = grouped(keys)
-        number = np.empty(len(keys), np.int64)
-        number[order] = group
-        return keys[order][starts], np.add.reduceat(values[order], starts) if len(starts) else np.zeros(0, np.int64), number
-
-    def step(self, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys and sums that this step sends; after the last step, the log10 probability of each token."""
-        keys, sums, number = self.ask(self.tokens, self.train)
-        if step == 0:
-            return keys, sums
-        self.count = self.answers[0][number]
-        n, v = self.known.tolist()
-        self.base = (self.count + 1) / (n + 1 * (v + 1))
-
-        # Words after one common word.
-        of_word = np.concatenate([[self.count[np.flatnonzero(self.tokens == END)[0]]], self.count[:-1]])
-        open_ = np.flatnonzero(of_word >= self.least)
-        pairs = mix(self.before * np.uint64(ODD) + self.tokens)
-        keys, sums, number = self.ask(pairs[open_], self.train[open_])
-        if step == 1:
-            return keys, sums
-        together = np.zeros(len(self.tokens), np.int64)
-        together[open_] = self.answers[1][number]
-        one = self.gains(self.before[open_], self.base[open_], together[open_], of_word[open_], open_)
-
-        # Words after two common words; a text's first word has only its beginning before it.
-        of_pair = np.concatenate([[0], together[:-1]]) * (self.before != END)
-        wide = np.flatnonzero(of_pair >= self.least)
-        pair_before = np.concatenate([[END], pairs[:-1]])
-        keys, sums, number = self.ask(mix(pair_before[wide] * np.uint64(ODD) + self.tokens[wide]), self.train[wide])
-        sent, gains = np.concatenate([one[0], keys]), np.concatenate([one[1], sums])
-        order = np.argsort(sent, kind="stable")
-        if step == 2:
-            return sent[order], gains[order]
-        back = np.empty(len(sent), np.int64)
-        back[order] = self.answers[2]
-        kept = back[: len(one[0])][one[2]] > 0
-        score = self.base.copy()
-        score[open_[kept]] = self.smoothed(self.base[open_], together[open_], of_word[open_])[kept]
-        triple = back[len(one[0]) :][number]
-        keys, sums, number = self.gains(pair_before[wide], score[wide], triple, of_pair[wide], wide)
-        if step == 3:
-            return keys, sums
-        kept = self.answers[3][number] > 0
-        score[wide[kept]] = self.smoothed(score[wide], triple, of_pair[wide])[kept]
-        return np.log10(score), np.log10(self.base)
-
-    def smoothed(self, shorter: np.ndarray, together: np.ndarray, context: np.ndarray) -> np.ndarray:
-        return (together + self.weight * shorter) / (context + self.weight)
-
-    def gains(self, contexts: np.ndarray, shorter: np.ndarray, together: np.ndarray, context: np.ndarray, at: np.ndarray):
-        """For each context, how much better than its suffix it predicts its training occurrences here."""
-        train = self.train[at]
-        longer = self.smoothed(shorter, np.maximum(together - train, 0), np.maximum(context - train, 0))
-        return self.ask(mix(contexts ^ np.uint64(ODD)), np.rint(GAIN * np.log(longer / shorter)).astype(np.int64) * train)
+# A question to the corpus: ascending keys, and this shard's number for each.
+Question = tuple[np.ndarray, np.ndarray]
+
+
+def _distinct(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending distinct keys, the sums of their values, and the key number at each place."""
+    order, starts, group = grouped(keys)
+    number = np.empty(len(keys), np.int64)
+    number[order] = group
+    return keys[order][starts], np.add.reduceat(values[order], starts) if len(starts) else np.zeros(0, np.int64), number
+
+
+def _walk(words: np.ndarray, places: np.ndarray, train: np.ndarray, least: int, weight: float, depth: int) -> Generator[Question, tuple[np.ndarray, np.ndarray]]:
+    """Score a shard's tokens, asking the corpus for the sums of keys on the way.
+
+    ``words`` are the shard's distinct word hashes and ``places`` says which of
+    them each token is. Returns each token's training count and its log10
+    probabilities by single word frequencies and by the tree. One question
+    takes both the counts of one length of context and the gains of the length
+    before.
+    """
+
+    def smoothed(shorter: np.ndarray, together: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        return (together + weight * shorter) / (seen + weight)
+
+    tokens = words[places]
+    count, (total, distinct) = yield words, np.bincount(places, train, len(words)).astype(np.int64)
+    count = count[places]
+    base = (count + 1) / (total + 1 * (distinct + 1))
+    score = base.copy()
+    begins = np.concatenate([[True], tokens[:-1] == END])
+    # A text's first word has only its beginning before it, which every text's end stands for.
+    context, seen = np.concatenate([[END], tokens[:-1]]), np.concatenate([[count[-1]], count[:-1]])
+    gains, settle = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), None
+    for length in range(1, depth + 2):
+        open_ = np.flatnonzero(seen >= least) if length <= depth else np.zeros(0, np.int64)
+        grams = mix(context[open_] * np.uint64(ODD) + tokens[open_])
+        keys, sums, number = _distinct(grams, train[open_])
+        asked = np.concatenate([gains[0], keys])
+        order = np.argsort(asked, kind="stable")
+        answer, _ = yield asked[order], np.concatenate([gains[1], sums])[order]
+        back = np.empty(len(asked), np.int64)
+        back[order] = answer
+        if settle:
+            at, longer, of_context = settle
+            kept = back[: len(gains[0])][of_context] > 0
+            score[at[kept]] = longer[kept]
+        together, own, of = back[len(gains[0]) :][number], train[open_], seen[open_]
+        # How much better than its suffix does each context predict its training occurrences here?
+        without = smoothed(score[open_], np.maximum(together - own, 0), np.maximum(of - own, 0))
+        gain = np.rint(GAIN * np.log(without / score[open_])).astype(np.int64) * own
+        *gains, of_context = _distinct(mix(context[open_] ^ np.uint64(ODD)), gain)
+        settle = open_, smoothed(score[open_], together, of), of_context
+        context, seen = np.zeros(len(tokens), np.uint64), np.zeros(len(tokens), np.int64)
+        after = open_[open_ < len(tokens) - 1]
+        context[after + 1], seen[after + 1] = grams[: len(after)], together[: len(after)]
+        seen[begins] = 0
+    return count, np.log10(base), np.log10(score)
+
+
+def _read(table: pa.Table, text_col: str, id_col: str) -> pa.Table:
+    """One row for a shard: its ids, text sizes, training marks, distinct word hashes, and which of them each token is."""
+    texts = (t.as_py() for t in table.column(text_col))
+    hashes = [word_hashes(t.encode("utf-8", "surrogatepass").lower().split() if t else []) for t in texts]
+    sizes = np.array([len(h) + 1 for h in hashes], np.uint64)
+    words, places = np.unique(np.concatenate([x for h in hashes for x in (h, [END])]).astype(np.uint64), return_inverse=True)
+    ids = table.column(0).combine_chunks()
+    ids = ids if isinstance(ids, pa.Array) else pa.concat_arrays(ids.chunks)
+    packed = (pack(sizes), pack(table.column("__train").to_numpy().astype(np.uint64), 1), pack(words), pack(places.astype(np.uint64), PLACE))
+    return pa.table([table.column(SHARD)[:1], pa.ListArray.from_arrays([0, len(ids)], ids), *([p] for p in packed)], [SHARD, "ids", "sizes", "train", "words", "places"])
 
 
 def score_texts(
     docs: DataFrame,
     is_training: Column,
-    least_share: float = 1e-4,
+    least_count: int = 50,
+    depth: int = 4,
     weight: float = 50.0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -127,46 +127,57 @@ def score_texts(
     Columns: the id, ``n_tokens`` (words, A-Z lower-cased, and one end),
     ``n_known`` (those seen in training), ``train_tokens``, ``base_score``
     (log10 probability by single word frequencies, one added to each) and
-    ``score`` (by the context tree). Contexts need ``least_share`` of all
-    training tokens, which bounds their number; ``weight`` is how many
-    observations a context's suffix is worth.
+    ``score`` (by the context tree). Contexts are up to ``depth`` words long
+    and occur at least ``least_count`` times in training, so a larger corpus
+    has more of them; ``weight`` is how many observations a context's suffix
+    is worth.
 
     A null or blank text is an end only. Without training documents all words
     are unknown and score 0. A null ``is_training`` counts as false.
     """
+    checkpoint_dir(docs.sparkSession)
     buckets = bucket_count(docs.sparkSession)
+    id_type = docs.schema[id_col].dataType.simpleString()
     sharded = in_shards(docs.select(id_col, text_col, F.coalesce(is_training, F.lit(False)).alias("__train")), id_col)
-    by_shard = sharded.groupBy(SHARD)
-
-    def send(step: int, key: tuple[pa.Scalar], table: pa.Table, heard: pa.Table | None = None) -> pa.Table:
-        keys, sums = _Reader(table, text_col, heard, buckets, least_share, weight).step(step)
-        return messages(key[0].as_py(), keys, buckets, 8, lambda a, b: pack(sums[a:b].view(np.uint64)), silent=step > 0)
-
-    def first(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        return send(0, key, table)
+    state = f"{SHARD} int, ids array<{id_type}>, sizes binary, train binary, words binary, places binary"
+    # Numbered words take less room than texts and are hashed once for all questions.
+    shards = sharded.groupBy(SHARD).applyInArrow(lambda table: _read(table, text_col, id_col), state).checkpoint()
+
+    def walk(table: pa.Table, heard: pa.Table | None, step: int):
+        """A shard's question number ``step``, or its scores if the walk ends before; earlier answers are given again."""
+        sizes, train, words, places = (unpack(table.column(c)[0].as_py(), w) for c, w in (("sizes", 8), ("train", 1), ("words", 8), ("places", PLACE)))
+        told = sorted(zip(*(heard.column(c).to_pylist() for c in ("__bucket", "__keys", "__values")))) if heard is not None else []
+        known = sum((unpack(k).view(np.int64) for b, k, _ in told if b < buckets), np.zeros(2, np.int64))
+        going = _walk(words, places.astype(np.int64), np.repeat(train, sizes.astype(np.int64)).astype(np.int64), least_count, weight, depth)
+        try:
+            question = next(going)
+            for s in range(step):
+                answer = [unpack(v).view(np.int64) for b, _, v in told if b // buckets == s]
+                question = going.send((np.concatenate([np.zeros(0, np.int64), *answer]), known))
+            return question
+        except StopIteration as end:
+            return sizes.astype(np.int64), known, *end.value
+
+    def send(step: int, table: pa.Table, heard: pa.Table | None = None) -> pa.Table:
+        keys, sums = walk(table, heard, step)
+        return messages(table.column(SHARD)[0].as_py(), keys, buckets, 8, lambda a, b: pack(sums[a:b].view(np.uint64)), silent=step > 0)
 
     def later(step: int):
-        return lambda key, table, heard: send(step, key, table, heard)
+        return lambda table, heard: send(step, table, heard)
 
-    # All later steps read the first two steps' answers: written, so that none works them out again. Each
-    # write also deals out the documents once more, which the last two steps' answers are not worth.
-    checkpoint_dir(docs.sparkSession)
-    replies = answered(by_shard.applyInArrow(first, MESSAGE), _totals).checkpoint()
-    for step in (1, 2, 3):
-        sent = by_shard.cogroup(replies.groupBy(SHARD)).applyInArrow(later(step), MESSAGE)
-        answers = answered(sent, _totals)
-        answers = answers.checkpoint() if step == 1 else answers
+    replies = answered(shards.groupBy(SHARD).applyInArrow(lambda table: send(0, table), MESSAGE), _totals).checkpoint()
+    for step in range(1, depth + 2):
+        answers = answered(shards.groupBy(SHARD).cogroup(replies.groupBy(SHARD)).applyInArrow(later(step), MESSAGE), _totals).checkpoint()
+        if answers.isEmpty():  # no context of this length is frequent enough
+            break
         replies = replies.union(answers.withColumn("__bucket", F.col("__bucket") + F.lit(step * buckets)))
 
-    def score(_: tuple[pa.Scalar], table: pa.Table, heard: pa.Table) -> pa.Table:
-        reader = _Reader(table, text_col, heard, buckets, least_share, weight)
-        own, base = reader.step(4)
-        starts = np.concatenate([[0], np.cumsum(reader.sizes)[:-1]])
+    def score(table: pa.Table, heard: pa.Table) -> pa.Table:
+        sizes, known, count, base, own = walk(table, heard, depth + 2)
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         of_doc = lambda x: np.add.reduceat(x, starts)
-        known = of_doc((reader.count > 0).astype(np.int64))
-        n = np.full(len(table), reader.known[0])
-        columns = [table.column(id_col), *map(pa.array, (reader.sizes, known, n, of_doc(base), of_doc(own)))]
+        columns = [table.column("ids").combine_chunks().flatten(), sizes, of_doc((count > 0).astype(np.int64)), np.full(len(sizes), known[0]), of_doc(base), of_doc(own)]
         return pa.table(columns, ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return by_shard.cogroup(replies.groupBy(SHARD)).applyInArrow(score, schema).withColumnRenamed("id", id_col)
+    schema = f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return shards.groupBy(SHARD).cogroup(replies.groupBy(SHARD)).applyInArrow(score, schema).withColumnRenamed("id", id_col)
