@@ -14,6 +14,7 @@ from collections.abc import Generator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,11 +107,14 @@ def _read(table: pa.Table, text_col: str, id_col: str) -> pa.Table:
     texts = (t.as_py() for t in table.column(text_col))
     hashes = [word_hashes(t.encode("utf-8", "surrogatepass").lower().split() if t else []) for t in texts]
     sizes = np.array([len(h) + 1 for h in hashes], np.uint64)
-    words, places = np.unique(np.concatenate([x for h in hashes for x in (h, [END])]).astype(np.uint64), return_inverse=True)
+    words, places, counts = np.unique(np.concatenate([x for h in hashes for x in (h, [END])]).astype(np.uint64), return_inverse=True, return_counts=True)
+    # Frequent words get small numbers, which compress well.
+    order = np.argsort(-counts, kind="stable")
+    words, places = words[order], np.argsort(order)[places]
     ids = table.column(0).combine_chunks()
     ids = ids if isinstance(ids, pa.Array) else pa.concat_arrays(ids.chunks)
-    packed = (pack(sizes), pack(table.column("__train").to_numpy().astype(np.uint64), 1), pack(words), pack(places.astype(np.uint64), PLACE))
-    return pa.table([table.column(SHARD)[:1], pa.ListArray.from_arrays([0, len(ids)], ids), *([p] for p in packed)], [SHARD, "ids", "sizes", "train", "words", "places"])
+    parts = (pack(sizes), pack(table.column("__train").to_numpy().astype(np.uint64), 1), pack(words), pack(places.astype(np.uint64), PLACE))
+    return pa.table([table.column(SHARD)[:1], pa.ListArray.from_arrays([0, len(ids)], ids), *([zstandard.compress(p)] for p in parts)], [SHARD, "ids", "sizes", "train", "words", "places"])
 
 
 def score_texts(
@@ -145,10 +149,12 @@ def score_texts(
 
     def walk(table: pa.Table, heard: pa.Table | None, step: int):
         """A shard's question number ``step``, or its scores if the walk ends before; earlier answers are given again."""
-        sizes, train, words, places = (unpack(table.column(c)[0].as_py(), w) for c, w in (("sizes", 8), ("train", 1), ("words", 8), ("places", PLACE)))
+        sizes, train, words, places = (unpack(zstandard.decompress(table.column(c)[0].as_py()), w) for c, w in (("sizes", 8), ("train", 1), ("words", 8), ("places", PLACE)))
+        order = np.argsort(words)
+        words, places = words[order], np.argsort(order)[places.astype(np.int64)]
         told = sorted(zip(*(heard.column(c).to_pylist() for c in ("__bucket", "__keys", "__values")))) if heard is not None else []
         known = sum((unpack(k).view(np.int64) for b, k, _ in told if b < buckets), np.zeros(2, np.int64))
-        going = _walk(words, places.astype(np.int64), np.repeat(train, sizes.astype(np.int64)).astype(np.int64), least_count, weight, depth)
+        going = _walk(words, places, np.repeat(train, sizes.astype(np.int64)).astype(np.int64), least_count, weight, depth)
         try:
             question = next(going)
             for s in range(step):
