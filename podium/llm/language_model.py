@@ -140,7 +140,8 @@ def score_texts(
     are unknown and score 0. A null ``is_training`` counts as false.
     """
     checkpoint_dir(docs.sparkSession)
-    buckets = bucket_count(docs.sparkSession)
+    # Each question costs a row for each shard and bucket; half as many buckets as partitions hold the counts as well.
+    buckets = -(-bucket_count(docs.sparkSession) // 2)
     id_type = docs.schema[id_col].dataType.simpleString()
     sharded = in_shards(docs.select(id_col, text_col, F.coalesce(is_training, F.lit(False)).alias("__train")), id_col)
     state = f"{SHARD} int, ids array<{id_type}>, sizes binary, train binary, words binary, places binary"
