@@ -19,7 +19,7 @@ from podium.rules import COMPETITIONS_TOPIC, PROBLEMS_TOPIC, USERS_TOPIC, Compet
 from podium.session import scratch_dir
 from podium.sources import tables
 from podium.sources.reports import read_report, write_report
-from podium.sources.topics import as_topic_records, read_topic_table, write_missing
+from podium.sources.topics import as_topic_records, read_topic_table, write_missing, write_topics
 
 COMPETITION_REPORT = StructType(
     [
@@ -241,20 +241,23 @@ def route_submission_log(
     copy to a topic folder (value = UTF-8 JSON array of the tokens, key = the
     source file, file order kept within each topic partition), and return
     the routed copies (seq, topic, tokens)."""
-    target = output or scratch_dir(spark, "topics")
-    published = _publish(spark, tables_dir, routes, target, partitions)
+    published = _publish(spark, tables_dir, routes, output, partitions)
     return j.decode_records(published).select(F.col("offset").alias("seq"), "topic", "tokens")
 
 
-def _publish(spark: SparkSession, tables_dir: str, routes: Routes, target: str, partitions: int = 1) -> DataFrame:
-    """Publish the log to the topic folder ``target`` and return all messages there. A rerun adds only missing ones."""
-    routed = j.routed_log(tables.submission_log(spark, tables_dir), routes)
-    write_missing(as_topic_records(j.topic_messages(routed), partitions), target)
+def _publish(spark: SparkSession, tables_dir: str, routes: Routes, output: str | None = None, partitions: int = 1) -> DataFrame:
+    """Publish the log to a topic folder and return all messages there. In a folder of its own, a rerun adds only missing ones."""
+    records = as_topic_records(j.topic_messages(j.routed_log(tables.submission_log(spark, tables_dir), routes)), partitions)
+    target = output or scratch_dir(spark, "topics")
+    if output:
+        write_missing(records, target)
+    else:
+        write_topics(records, target)
     return read_topic_table(spark, target)
 
 
 def _log_records(spark: SparkSession, tables_dir: str, topic: str, routes: Routes) -> DataFrame:
-    return j.published_records(_publish(spark, tables_dir, routes, scratch_dir(spark, "topics")), topic)
+    return j.published_records(_publish(spark, tables_dir, routes), topic)
 
 
 def rating_history(spark: SparkSession, tables_dir: str, rule: RatingRule = RatingRule()) -> DataFrame:
@@ -277,7 +280,7 @@ def log_to_judge_reports(
     under ``output``. Returns their entries as (report, competition_id, item,
     value).
     """
-    messages = _publish(spark, tables_dir, routes, topics or scratch_dir(spark, "topics"))
+    messages = _publish(spark, tables_dir, routes, topics)
     target = output or scratch_dir(spark, "judge-reports")
     none, keep = F.lit(None), j.LOG_ORDER
 

@@ -8,14 +8,19 @@ same columns, partitioned by topic so that a consumer reads only its topic.
 
 from __future__ import annotations
 
+import uuid
 from typing import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from podium import schemas
 
+# What runs have published: up to which offset of each topic and key; rows without a topic tell a run's beginning or end.
+LEDGER = "run string, ended boolean, topic string, key binary, last long"
+
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """Topic records stored as Parquet (a file or a folder)."""
@@ -89,15 +94,49 @@ def write_topics(records: DataFrame, path: str, mode: str = "append") -> None:
     )
 
 
-def write_missing(records: DataFrame, path: str) -> None:
-    """Publish the records whose (topic, offset) the topic folder does not hold yet, so that a rerun doubles none."""
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """A Parquet folder, or None if it does not exist."""
     try:
-        there = read_topic_table(records.sparkSession, path).select("topic", "offset")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return write_topics(records, path)
-    write_topics(records.join(there, on=["topic", "offset"], how="left_anti"), path)
+        return None
+
+
+def write_missing(records: DataFrame, path: str) -> None:
+    """Publish what each log (key) has gained since the last run that published it to this topic folder.
+
+    A ledger in the topic folder, hidden from its readers, holds the last
+    offset of every topic and key, so a rerun does not read the topics. Two
+    logs may number their lines alike. A run notes its beginning and its end;
+    after one that was cut off, or in a folder without a ledger, records are
+    compared with those in the topics, so that none is doubled or lost.
+
+    Logs grow at their ends only, and one run at a time publishes to a folder.
+    """
+    spark, ledger, run = records.sparkSession, f"{path}/_published", uuid.uuid4().hex
+    there, noted = read_if_there(spark, path, schemas.TOPIC_RECORDS), read_if_there(spark, ledger, LEDGER)
+    cut_off = [] if noted is None else noted.groupBy("run").agg(F.bool_or("ended").alias("ended")).where("NOT ended").collect()
+
+    def note(rows: DataFrame) -> None:
+        rows.select("run", "ended", "topic", "key", "last").coalesce(1).write.mode("append").parquet(ledger)
+
+    note(spark.createDataFrame([(run, False, None, None, None)], LEDGER))
+    compare = there is not None and (noted is None or bool(cut_off))
+    if compare:
+        held = there.select("topic", "key", "offset").toDF("t", "k", "o")
+        new = records.join(held, (F.col("topic") == F.col("t")) & F.col("key").eqNullSafe(F.col("k")) & (F.col("offset") == F.col("o")), "left_anti")
+    elif noted is not None:
+        ends = noted.where("topic IS NOT NULL").groupBy("topic", "key").agg(F.max("last").alias("last")).toDF("t", "k", "last")
+        new = records.join(ends, (F.col("topic") == F.col("t")) & F.col("key").eqNullSafe(F.col("k")) & (F.col("offset") <= F.col("last")), "left_anti")
+    else:
+        new = records
+    write_topics(new, path)
+    reached = (read_topic_table(spark, path) if compare else new).groupBy("topic", "key").agg(F.max("offset").alias("last"))
+    # Ends of all runs that the topics now account for come with what was reached, in one write.
+    ended = spark.createDataFrame([(r, True, None, None, None) for r in [run, *(row.run for row in cut_off)]], LEDGER)
+    note(reached.select(F.lit(run).alias("run"), F.lit(True).alias("ended"), "topic", "key", "last").union(ended))
 
 
 def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
