@@ -29,6 +29,8 @@ from podium.llm.bpe import CACHE, KEPT, byte_symbols
 
 # Tokens that wait for a place at once.
 WAITING = 2_000_000
+# Rows that a task gathers before it hands them on.
+BATCH = 10_000
 
 # Marks that may follow a word's letters; an apostrophe can begin an ending of its own.
 MARKS = punctuation.replace("'", "")
@@ -228,33 +230,43 @@ def pack_documents(
         encoder = words_for(content.value)
         first = TaskContext.get().partitionId() << 40
         packer, close = Packer(longest, shortest, step_tokens), end_id.to_bytes(4, "little")
-        held: dict[int, list] = {}  # document: [id, ids, tokens not placed yet]
+        # By document: its id, its ids that have no place yet and where they start, its tokens, and how many have no place yet.
+        held: dict[int, tuple] = {}
+        rows: list[tuple] = []
+        kind = pa.null()
+
+        def place(pieces: Iterator[Piece]) -> None:
+            for document, start, length, window, offset, tier, group in pieces:
+                name, ids, begin, size, left = held.pop(document)
+                crc = zlib.crc32(memoryview(ids)[4 * (start - begin) : 4 * (start - begin + length)])
+                rows.append((name, start, length, crc, size, first + window, offset, tier, first + group))
+                if left > length:
+                    held[document] = name, ids, begin, size, left - length
+
+        def batch() -> pa.RecordBatch:
+            columns = [*zip(*rows)] or [()] * len(names)
+            rows.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, kind if i == 0 else pa.int64()) for i, c in enumerate(columns)], names)
+
         number = 0
         for part in parts:
             kind = part.column(0).type
             for name, text in zip(part.column(0), part.column(1)):
                 ids = encoder.encode(text.as_py() or "") + close
-                held[number] = [name.as_py(), ids, len(ids) // 4]
-                placed = [*packer.add(number, len(ids) // 4)]
+                size = len(ids) // 4
+                held[number] = name.as_py(), ids, 0, size, size
+                place(packer.add(number, size))
+                if number in held and held[number][4] < size:  # a long document waits with its last tokens only
+                    left = held[number][4]
+                    held[number] = name.as_py(), ids[4 * (size - left) :], size - left, size, left
                 number += 1
                 if packer.tokens > WAITING:
-                    placed += packer.drain(WAITING // 2)
-                if placed:
-                    yield _rows(placed, held, first, kind, names)
-        if held:
-            yield _rows([*packer.finish()], held, first, kind, names)
+                    place(packer.drain(WAITING // 2))
+                if len(rows) >= BATCH:
+                    yield batch()
+        place(packer.finish())
+        if rows:
+            yield batch()
 
     schema = f"id {id_type}, " + ", ".join(f"{n} long" for n in names[1:])
     return docs.select(id_col, text_col).mapInArrow(pack, schema).withColumnRenamed("id", id_col)
-
-
-def _rows(placed: list[Piece], held: dict[int, list], first: int, kind: pa.DataType, names: list[str]) -> pa.RecordBatch:
-    rows = []
-    for document, start, length, window, offset, tier, group in placed:
-        name, ids, _ = held[document]
-        crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
-        rows.append((name, start, length, crc, len(ids) // 4, first + window, offset, tier, first + group))
-        held[document][2] -= length
-        if not held[document][2]:
-            del held[document]
-    return pa.RecordBatch.from_arrays([pa.array(c, kind if i == 0 else pa.int64()) for i, c in enumerate(zip(*rows))] if rows else [pa.array([], kind)] + [pa.array([], pa.int64())] * 8, names)

@@ -142,6 +142,18 @@ def test_packing_places_every_token_once(docs):
         assert all(a[0] + a[1] == b[0] for a, b in zip(pieces, pieces[1:])) and sum(p[1] for p in pieces) == pieces[0][2]
 
 
+def test_long_documents_are_packed_whole(spark):
+    texts = ["word other " * 150_000, "short", "a b c " * 1_000, None]
+    packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), tokenizer_file()).collect()
+    words = Words(open(tokenizer_file(), encoding="utf-8").read())
+    for i, text in enumerate(texts):
+        ids = words.encode(text or "") + (1).to_bytes(4, "little")
+        pieces = sorted((r.start, r.length, r.ids_crc32, r.doc_tokens) for r in packed if r.doc_id == i)
+        assert [p[0] for p in pieces] == [sum(p[1] for p in pieces[:n]) for n in range(len(pieces))]
+        assert all(crc == zlib.crc32(ids[4 * start : 4 * (start + length)]) and size == len(ids) // 4 for start, length, crc, size in pieces)
+        assert sum(p[1] for p in pieces) == len(ids) // 4
+
+
 def test_short_documents_fill_windows_of_their_own_length():
     draw, packer = random.Random(4), Packer(2048, 256, 1 << 14)
     lengths = [draw.choice([draw.randint(1, 250), draw.randint(300, 500), draw.randint(1100, 5000)]) for _ in range(3000)]
