@@ -210,6 +210,12 @@ def test_similar_lines_are_found_among_many_that_share_a_template(spark):
     assert len(set(group)) > 100 and {r.doc_id for r in found} == set(group)
 
 
+def test_copies_of_a_query_are_asked_once_and_not_their_own_neighbours(spark):
+    rows = [(0, [4.0]), (0, [4.0]), (1, [3.0]), (2, [2.0]), (3, [1.0])]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, k=2, scale=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 12), (0, 2, 2, 8)]
+
+
 def test_every_pair_of_a_large_band_meets_once(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 3)
     members = spark.createDataFrame([(7, i * 31, 0, i // 2) for i in range(20)], "band long, id long, sketch long, component long")
