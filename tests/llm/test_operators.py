@@ -216,6 +216,12 @@ def test_copies_of_a_query_are_asked_once_and_not_their_own_neighbours(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 12), (0, 2, 2, 8)]
 
 
+def test_copies_of_lines_with_few_different_shingles_are_found(spark):
+    lines = [mark * size for mark in "-=*#~+._" for size in (70, 300, 1500)]
+    found = remove_repeated_lines(spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(lines))], "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 16, 2: 24}
+
+
 def test_every_pair_of_a_large_band_meets_once(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 3)
     members = spark.createDataFrame([(7, i * 31, 0, i // 2) for i in range(20)], "band long, id long, sketch long, component long")
