@@ -83,11 +83,13 @@ def write_topics(records: DataFrame, path: str, mode: str = "append") -> None:
     """Publish topic records to a Parquet topic folder, partitioned by topic.
 
     Every task writes its own files, each sorted by (partition, offset); the
-    offset column carries the order readers consume in, so no shuffle is
-    needed to keep a stream's order.
+    offset column carries the order readers consume in. Records are dealt anew
+    before they are sorted, as a compressed log file can hold many times more
+    than one task can sort in memory.
     """
     (
-        records.sortWithinPartitions("topic", "partition", "offset")
+        records.hint("rebalance", F.col("offset"))
+        .sortWithinPartitions("topic", "partition", "offset")
         .write.mode(mode)
         .partitionBy("topic")
         .parquet(path)

@@ -70,3 +70,20 @@ def test_a_folder_without_a_ledger_is_compared_once(spark, workdir):
     topics.write_missing(records(spark, ("a", 0), ("a", 1)), folder)
     topics.write_missing(records(spark, ("b", 0), ("b", 1)), folder)
     assert published(spark, folder) == [("a", 0), ("a", 1), ("b", 0), ("b", 1)]
+
+
+def test_one_large_log_file_is_published_by_several_tasks(spark, tmp_path):
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = [spark.conf.get(size) for size in sizes]
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id AS seq", "'a.log' AS source_file", "'problems' AS topic", "encode(sha2(string(id), 256), 'UTF-8') AS value")
+    for size in sizes:
+        spark.conf.set(size, "64k")
+    try:
+        topics.write_topics(topics.as_topic_records(rows), str(tmp_path / "topics"))
+    finally:
+        for size, value in zip(sizes, before):
+            spark.conf.set(size, value)
+    files = [*(tmp_path / "topics").rglob("part-*.parquet")]
+    offsets = [[r.offset for r in spark.read.parquet(str(f)).collect()] for f in files]
+    assert len(files) > 1 and all(o == sorted(o) for o in offsets)
+    assert sorted(sum(offsets, [])) == [*range(20_000)]
