@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from podium.llm import language_model
 from podium.llm.language_model import score_texts
 
 END = "\n"
@@ -86,3 +87,12 @@ def test_longer_contexts_tell_apart_what_two_words_do_not(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     by_depth = [{r.doc_id: r.score for r in score_texts(table, F.col("doc_id") < 120, depth=depth).collect()} for depth in (2, 4)]
     assert by_depth[0][120] == pytest.approx(by_depth[0][121]) and by_depth[1][120] > by_depth[1][121] + 0.1
+
+
+def test_shards_follow_the_size_of_the_corpus(spark, monkeypatch):
+    table = spark.createDataFrame([(i, f"the cat {i % 7} sat on ".ljust(92, "x")) for i in range(100)], "doc_id long, text string")
+    scores = lambda: {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") % 3 > 0, least_count=5).collect()}
+    whole = scores()
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 1000)
+    assert language_model.shards_for(table, "text") == 11
+    assert scores() == pytest.approx(whole)
