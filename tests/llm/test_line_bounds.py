@@ -35,3 +35,10 @@ def test_bounds_keep_every_similar_pair_of_a_band(spark):
     pairs = across(members, with_parity(sets), 0.8)
     assert {tuple(row) for row in similar(pairs, sets, 0.8).collect()} == expected
     assert len(expected) < pairs.count() + 1 < len(lines) * (len(lines) - 1) // 2
+
+
+def test_tables_of_lines_are_not_gathered_for_a_broadcast(spark):
+    lines = spark.createDataFrame([(1, "abcdefgh"), (2, "abcdefgh!")], "id long, line string")
+    pairs = similar(spark.createDataFrame([(1, 2)], "a long, b long"), lines, 0.8)
+    assert pairs.count() == 1
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
