@@ -20,6 +20,8 @@ from podium import schemas
 
 # What runs have published: up to which offset of each topic and key; rows without a topic tell a run's beginning or end.
 LEDGER = "run string, ended boolean, topic string, key binary, last long"
+# Spark's default for spark.shuffle.sort.bypassMergeThreshold.
+DEALT = 200
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
@@ -79,6 +81,15 @@ def as_topic_records(messages: DataFrame, partitions: int = 1) -> DataFrame:
     )
 
 
+def dealt(records: DataFrame) -> DataFrame:
+    """Records in pieces that a task can sort in memory, however well the files they come from are compressed.
+
+    Up to ``DEALT`` partitions a task writes its records out as they come; for
+    more it would first hold all of them. Spark splits large partitions again.
+    """
+    return records.hint("rebalance", DEALT, F.col("offset"))
+
+
 def write_topics(records: DataFrame, path: str, mode: str = "append") -> None:
     """Publish topic records to a Parquet topic folder, partitioned by topic.
 
@@ -88,7 +99,7 @@ def write_topics(records: DataFrame, path: str, mode: str = "append") -> None:
     than one task can sort in memory.
     """
     (
-        records.hint("rebalance", F.col("offset"))
+        dealt(records)
         .sortWithinPartitions("topic", "partition", "offset")
         .write.mode(mode)
         .partitionBy("topic")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from podium import schemas
+from podium.sources import topics
 from podium.sources.files import read_edition_files, read_log_files, read_medal_file, write_csv
 
 
@@ -74,3 +76,14 @@ def test_log_lines_are_numbered_within_files_across_splits(spark, workdir):
     expected.update({("small.log", 1): "one", ("small.log", 2): "two"})
     assert got == expected
 
+
+
+def test_publishing_deals_records_without_holding_them(spark):
+    records = spark.createDataFrame([(i, "t") for i in range(1000)], "offset long, topic string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        plan = topics.dealt(records)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.search(r"hashpartitioning\(offset#\d+L, 200\)", plan)
