@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from podium.plans import judge as j
 from podium.rules import USERS_TOPIC as U
 from podium.streaming import consumers as c
@@ -41,3 +43,23 @@ def test_a_repeated_micro_batch_adds_nothing_twice(spark, workdir):
             table.write(c.CONSUMERS[name].update(table, records, batch_id, j.TOPIC_ORDER), batch_id)
     state = {name: {r[0]: r[1] for r in c.read_state(spark, workdir, name).collect()} for name in names}
     assert state == {"user_ratings": {"a": 1200.0 + 19.6 + 19.6}, "contributor_upvotes": {"s": 7, "t": 1}}
+
+
+def test_a_micro_batch_is_decoded_once_for_a_sum(spark, workdir):
+    decoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        decoded.add(1)
+        return value
+
+    for name, value, change in (
+        ("contributor_upvotes", "upvotes", lambda table, new: c.add_up(table, new.drop("offset"), 0)),
+        ("user_ratings", "delta", lambda table, new: c.fold_on(table, new, 0, "delta", ["offset"], 0.0)),
+    ):
+        table = c.state_table(spark, workdir, name)
+        rows = spark.createDataFrame([("a", 1, 0), ("b", 2, 1)], "user_id string, v long, offset long")
+        new = rows.select("user_id", "offset", counted("v").alias(value))
+        table.write(change(table, new), 0)
+        assert {r[0]: r[1] for r in table.current().collect()} == {"a": 1, "b": 2}
+    assert decoded.value == 4
