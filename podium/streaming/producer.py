@@ -28,7 +28,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def routed_records(log: DataFrame, routes: Routes = Routes(), partitions: int = 1) -> DataFrame:
     """Topic records for every routed copy of every line (batch or stream)."""
-    return as_topic_records(j.topic_messages(j.routed_log(log, routes)), partitions)
+    return as_topic_records(j.topic_messages(log, routes), partitions)
 
 
 def start_producer(

@@ -196,3 +196,9 @@ def test_strict_consumers_fail_on_unusable_records(spark):
     bad = good[:1] + [(P, 0, 1, problem("u", "DP", "Easy", "Passed", "Go", "0"))]
     with pytest.raises(Exception, match="offset 1: zero_runtime"):
         q.strict_consumer_records(topic_records(spark, bad), P).collect()
+
+
+def test_a_line_is_the_same_message_on_all_its_topics(spark):
+    copies = j.topic_messages(log_lines(spark, [(0, "a.log", 'problem u "q" é')])).collect()
+    message = '["problem","u","\\"q\\"","é"]'.encode()
+    assert sorted((r.topic, bytes(r.value)) for r in copies) == [("judge-problems", message), ("judge-users", message)]
