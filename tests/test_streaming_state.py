@@ -63,3 +63,11 @@ def test_a_micro_batch_is_decoded_once_for_a_sum(spark, workdir):
         table.write(change(table, new), 0)
         assert {r[0]: r[1] for r in table.current().collect()} == {"a": 1, "b": 2}
     assert decoded.value == 4
+
+
+def test_consumers_decode_only_the_kinds_they_use(spark, workdir):
+    escaped = '["s\\u006flution", "b", "p_1", "s_1", "2"]'
+    rows = [(U, 0, 0, problem("a", "DP", "Easy", "Passed", "Go", "1000")), (U, 0, 1, solution("s", "3")), (U, 0, 2, escaped)]
+    rows += [(U, 0, 3, ["EOF"]), (U, 0, 4, solution("late", "9"))]
+    kept = c.gated(topic_records(spark, rows), 0, os.path.join(workdir, "markers"), ("topic", "partition"), c.CONSUMERS["contributor_upvotes"].kinds)
+    assert sorted(r.tokens[1] for r in kept.collect()) == ["b", "s"]
