@@ -4,8 +4,10 @@ import random
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.llm import line_dedup
+from podium.llm.language_model import score_texts
 from podium.llm.line_dedup import remove_repeated_lines
 
 
@@ -14,7 +16,7 @@ def shuffle_files(spark):
     return {name for i in range(found.size()) if (name := found.apply(i).getName()).startswith("shuffle_")}
 
 
-@pytest.mark.parametrize("job", [remove_repeated_lines], ids=["lines"])
+@pytest.mark.parametrize("job", [remove_repeated_lines, lambda docs: score_texts(docs, F.lit(True))], ids=["lines", "scores"])
 def test_steps_that_are_over_leave_no_shuffle_files(spark, job):
     docs = spark.createDataFrame([(i, f"line {i % 7} of a text\nand {i} more words") for i in range(60)], "doc_id long, text string")
     before = shuffle_files(spark)
